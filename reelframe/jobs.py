@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import analyses
-from reelframe.sources.tables import read_table
+from reelframe.plans import analyses, catalogue, genres, landing, ratings
+from reelframe.sources.tables import project_positional, read_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,210 @@ def top_rater_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 def top_rater_by_genre_single(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.top_rater_by_genre_single(_m(spark, folder), _g(spark, folder),
                                               _r(spark, folder))
+
+
+def _l(spark, folder):
+    return table(spark, folder, "landing_lines")
+
+
+# Catalogue ---------------------------------------------------------------------------------
+
+def movies_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.movies_validation_report(_m(spark, folder))
+
+
+def movies_released_since(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.movies_released_since(_m(spark, folder))
+
+
+def movie_profit_pct(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.movie_profit_pct(_m(spark, folder))
+
+
+def movies_in_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.movies_in_genre(_m(spark, folder), _g(spark, folder))
+
+
+def movie_genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.movie_genre_pairs(_m(spark, folder), _g(spark, folder))
+
+
+def release_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.release_year_counts(_m(spark, folder))
+
+
+def movies_per_period(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.movies_per_period(_m(spark, folder))
+
+
+def summary_length_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.summary_length_by_genre(_m(spark, folder), _g(spark, folder))
+
+
+def top_profitable_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.top_profitable_movies(_m(spark, folder))
+
+
+def catalogue_sorted_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.catalogue_sorted_by_title(_m(spark, folder))
+
+
+def share_of_profitable_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.share_of_profitable_movies(_m(spark, folder))
+
+
+def most_profitable_movie_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.most_profitable_movie_per_genre(_m(spark, folder), _g(spark, folder))
+
+
+def profit_by_genre_year(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.profit_by_genre_year(_m(spark, folder), _g(spark, folder))
+
+
+def catalogue_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.catalogue_coverage(_m(spark, folder), _g(spark, folder), _r(spark, folder))
+
+
+def dangling_movie_references(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.dangling_movie_references(_m(spark, folder), _g(spark, folder),
+                                               _r(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.table_row_counts(_m(spark, folder), _g(spark, folder), _r(spark, folder))
+
+
+def rating_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.rating_coverage_counts(_m(spark, folder), _r(spark, folder))
+
+
+# Ratings -----------------------------------------------------------------------------------
+
+def users_with_high_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.users_with_high_mean(_r(spark, folder))
+
+
+def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.user_rating_stats(_r(spark, folder))
+
+
+def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.movie_rating_stats(_r(spark, folder))
+
+
+def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.rating_histogram(_r(spark, folder))
+
+
+def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.latest_rating_per_user_movie(_r(spark, folder))
+
+
+def users_above_mean_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.users_above_mean_latest_ratings(_r(spark, folder))
+
+
+def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.monthly_rating_activity(_r(spark, folder))
+
+
+def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.user_activity_span(_r(spark, folder))
+
+
+def late_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
+    scan = ratings.with_arrival_position(spark.read.parquet(f"{folder.rstrip('/')}/ratings.parquet"))
+    typed = project_positional(scan, "ratings", keep=["arrival_file", "arrival_row"])
+    return ratings.late_rating_rows(typed)
+
+
+def movie_pair_common_raters(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.movie_pair_common_raters(_r(spark, folder))
+
+
+def sampled_users_above_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.sampled_users_above_mean(_r(spark, folder))
+
+
+# Genres ------------------------------------------------------------------------------------
+
+def enriched_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.enriched_ratings(_m(spark, folder), _g(spark, folder), _r(spark, folder))
+
+
+def best_movie_per_user_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.best_movie_per_user_genre(_m(spark, folder), _g(spark, folder), _r(spark, folder))
+
+
+def worst_movie_per_user_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.worst_movie_per_user_genre(_m(spark, folder), _g(spark, folder),
+                                             _r(spark, folder))
+
+
+def genre_pooled_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_pooled_rating(_g(spark, folder), _r(spark, folder))
+
+
+def user_genre_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.user_genre_rating_counts(_g(spark, folder), _r(spark, folder))
+
+
+def rating_histogram_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.rating_histogram_by_genre(_g(spark, folder), _r(spark, folder))
+
+
+def genre_mean_of_user_means(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_mean_of_user_means(_g(spark, folder), _r(spark, folder))
+
+
+def favorite_genre_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.favorite_genre_per_user(_g(spark, folder), _r(spark, folder))
+
+
+def genre_year_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_year_rating_trend(_m(spark, folder), _g(spark, folder), _r(spark, folder))
+
+
+def most_rated_movie_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.most_rated_movie_per_genre(_m(spark, folder), _g(spark, folder),
+                                             _r(spark, folder))
+
+
+def top_rated_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.top_rated_movies_per_genre(_m(spark, folder), _g(spark, folder),
+                                             _r(spark, folder))
+
+
+def genre_popularity_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_popularity_rating_correlation(_m(spark, folder), _g(spark, folder),
+                                                      _r(spark, folder))
+
+
+def approx_distinct_raters_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.approx_distinct_raters_per_genre(_g(spark, folder), _r(spark, folder))
+
+
+def approx_median_rating_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.approx_median_rating_per_genre(_g(spark, folder), _r(spark, folder))
+
+
+def approx_most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.approx_most_rated_movies(_r(spark, folder))
+
+
+# Landing -----------------------------------------------------------------------------------
+
+def landing_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_quarantine_report(_l(spark, folder))
+
+
+def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_inventory(_l(spark, folder))
+
+
+def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.dedupe_redelivered_lines(_l(spark, folder))
+
+
+def upsert_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.upsert_movie_lines(_m(spark, folder), _l(spark, folder))

@@ -53,17 +53,20 @@ def parse_text(text: Column, data_type: T.DataType, strict: bool = False) -> Col
     return text.cast(data_type) if strict else text.try_cast(data_type)
 
 
-def project_positional(df: DataFrame, table: str | T.StructType, strict: bool = False) -> DataFrame:
-    """Name and type the first columns of ``df`` by position; drop the rest.
+def project_positional(df: DataFrame, table: str | T.StructType, strict: bool = False,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Name and type the first columns of ``df`` by position; drop the rest except ``keep``.
 
     A column that already has the declared type is passed through unchanged; a text column is
     parsed with :func:`parse_text`; any other type is cast (``try_cast`` unless ``strict``).
     """
     schema = _schema_of(table)
-    if len(df.columns) < len(schema.fields):
+    positional = [c for c in df.columns if c not in (keep or [])]
+    if len(positional) < len(schema.fields):
         raise ValueError(
             f"expected at least {len(schema.fields)} columns, found {len(df.columns)}: {df.columns}")
-    by_position = list(zip(df.columns, [f.dataType for f in df.schema.fields]))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    by_position = [(c, types[c]) for c in positional]
     out = []
     for field, (name, have) in zip(schema.fields, by_position):
         src = F.col(f"`{name}`")
@@ -74,7 +77,7 @@ def project_positional(df: DataFrame, table: str | T.StructType, strict: bool =
         else:
             expr = src.cast(field.dataType) if strict else src.try_cast(field.dataType)
         out.append(expr.alias(field.name))
-    return df.select(*out)
+    return df.select(*out, *[F.col(f"`{k}`") for k in (keep or [])])
 
 
 def read_csv(spark: SparkSession, path: str | list[str], table: str | T.StructType | None = None,
