@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import analyses, catalogue, genres, landing, ratings
+from reelframe.plans import analyses, catalogue, cli, genres, landing, models, ratings
+from reelframe.session import work_folder
 from reelframe.sources.tables import project_positional, read_table
 
 
@@ -264,3 +265,39 @@ def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing.upsert_movie_lines(_m(spark, folder), _l(spark, folder))
+
+
+def _convert(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    out = work_folder(spark, f"convert_{feed}_lines")
+    return landing.convert_feed_lines(_l(spark, folder), feed, f"{out}/accepted",
+                                      f"{out}/quarantine")
+
+
+def convert_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _convert(spark, folder, "ratings")
+
+
+def convert_genre_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _convert(spark, folder, "genres")
+
+
+def convert_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _convert(spark, folder, "movies")
+
+
+def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    f = folder.rstrip("/")
+    return cli.run_all_analyses(spark, f"{f}/movies.parquet", f"{f}/genres.parquet",
+                                f"{f}/ratings.parquet", work_folder(spark, "run_all_analyses"))
+
+
+def movie_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.movie_baseline_scores(_r(spark, folder))
+
+
+def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_matrix_factorization(_m(spark, folder), _r(spark, folder))
+
+
+def recommend_movies_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return models.recommend_movies_per_user(_m(spark, folder), _r(spark, folder))
