@@ -11,6 +11,7 @@ from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings
 from reelframe.operators.joins import broadcast_if_bounded
 from reelframe.plans.analyses import users_above_mean_rating
+from reelframe.session import use_checkpoint_root
 
 
 def users_with_high_mean(ratings: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -194,44 +195,75 @@ def late_rating_rows(ratings: DataFrame, block_rows: int = 1_000_000) -> DataFra
 def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25) -> DataFrame:
     """Unordered movie pairs with at least ``min_common`` common raters, with their Jaccard index.
 
-    Exact, without enumerating the pairs of the heaviest raters.  The ``min_common - 1`` users
-    with the most rated movies are set apart (a proven bound of at most 24 rows, broadcast).  A
-    pair can only reach ``min_common`` if it has at least ``min_common - k`` common raters among
-    the remaining users, where ``k`` is the number set apart; those candidates are counted by a
-    self-join on user, then completed exactly with the common raters among the set-apart users,
-    which every movie carries as a short array.  A rater that rated a movie twice counts once.
+    Exact, and without enumerating the pairs of the heaviest raters:
+
+    * a movie with fewer than ``min_common`` raters cannot be in a result pair, so it is dropped;
+    * the ``k = min_common - 1`` users with the most rated movies are set apart (at most 24 rows,
+      broadcast).  A pair reaches ``min_common`` only with at least ``min_common - k`` common
+      raters among the other users; those candidates come from a self-join on user and are
+      counted as 64-bit pair keys over a dense movie numbering, in one combining aggregation;
+    * candidates are completed exactly with the common raters among the set-apart users, which
+      every movie carries as an array of at most ``k`` ids.
+
+    The work is the sum over ordinary users of their squared numbers of rated movies, which grows
+    with the number of users, not with the square of the data.
     """
-    raters = counted_ratings(ratings).select("movie_id", "user_id").distinct()
+    # The distinct (movie, user) set feeds five branches of the plan: compute it once, keep it,
+    # and cut its lineage into the shared checkpoint folder.
+    use_checkpoint_root(ratings.sparkSession)
+    cached = counted_ratings(ratings).select("movie_id", "user_id").distinct().persist()
+    raters = cached.checkpoint()
+    cached.unpersist()
+    sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
+    eligible = sizes.where(F.col("raters") >= min_common)
+    index = dense_movie_index(eligible.select("movie_id"))
+    raters = raters.join(index, "movie_id")
     degree = raters.groupBy("user_id").agg(F.count(F.lit(1)).alias("movies"))
     heavy = F.broadcast(degree.orderBy(F.desc("movies"), F.asc("user_id"))
                         .limit(max(min_common - 1, 0)).select("user_id"))
     n_heavy = heavy.count()
     light = raters.join(heavy, "user_id", "left_anti")
     a, b = light.alias("a"), light.alias("b")
-    light_pairs = (a.join(b, (F.col("a.user_id") == F.col("b.user_id"))
-                          & (F.col("a.movie_id") < F.col("b.movie_id")))
-                   .groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
-                   .agg(F.count(F.lit(1)).alias("light_common"))
-                   .where(F.col("light_common") >= min_common - n_heavy))
-    heavy_sets = (raters.join(heavy, "user_id", "left_semi").groupBy("movie_id")
+    light_pairs = (a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.mi") < F.col("b.mi")))
+                   .select((F.col("a.mi").cast("bigint") * F.lit(2147483648) + F.col("b.mi")).alias("key"))
+                   .groupBy("key").agg(F.count(F.lit(1)).alias("light_common"))
+                   .where(F.col("light_common") >= min_common - n_heavy)
+                   .select(F.shiftright("key", 31).cast("int").alias("ia"),
+                           (F.col("key") % F.lit(2147483648)).cast("int").alias("ib"),
+                           "light_common"))
+    heavy_sets = (raters.join(heavy, "user_id", "left_semi").groupBy("mi")
                   .agg(F.collect_set("user_id").alias("heavy_raters")))
-    sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
-    ha = heavy_sets.select(F.col("movie_id").alias("movie_a"), F.col("heavy_raters").alias("ha"))
-    hb = heavy_sets.select(F.col("movie_id").alias("movie_b"), F.col("heavy_raters").alias("hb"))
-    sa = sizes.select(F.col("movie_id").alias("movie_a"), F.col("raters").alias("na"))
-    sb = sizes.select(F.col("movie_id").alias("movie_b"), F.col("raters").alias("nb"))
+    info = index.join(sizes, "movie_id").join(heavy_sets, "mi", "left")
+    ia = info.select(F.col("mi").alias("ia"), F.col("movie_id").alias("movie_a"),
+                     F.col("raters").alias("na"), F.col("heavy_raters").alias("ha"))
+    ib = info.select(F.col("mi").alias("ib"), F.col("movie_id").alias("movie_b"),
+                     F.col("raters").alias("nb"), F.col("heavy_raters").alias("hb"))
     heavy_common = F.coalesce(F.size(F.array_intersect("ha", "hb")), F.lit(0))
-    # Pairs whose common raters are all set-apart users need at least min_common of them, which
-    # is impossible with k < min_common, so the light candidates are complete.
-    pairs = (light_pairs.join(ha, "movie_a", "left").join(hb, "movie_b", "left")
+    # Pairs whose common raters are all set-apart users would need min_common of them, which is
+    # impossible with k < min_common, so the candidates above are complete.
+    pairs = (light_pairs.join(ia, "ia").join(ib, "ib")
              .withColumn("common_raters", (F.col("light_common") + heavy_common).cast("bigint"))
-             .where(F.col("common_raters") >= min_common)
-             .join(sa, "movie_a").join(sb, "movie_b"))
+             .where(F.col("common_raters") >= min_common))
+    lo = F.least("movie_a", "movie_b")
+    hi = F.greatest("movie_a", "movie_b")
     return pairs.select(
-        "movie_a", "movie_b", "common_raters",
+        lo.alias("movie_a"), hi.alias("movie_b"), "common_raters",
         (F.col("common_raters") / (F.col("na") + F.col("nb") - F.col("common_raters"))).alias("jaccard"))
 
 
+def dense_movie_index(ids: DataFrame, buckets: int = 64) -> DataFrame:
+    """Number distinct movie ids 0..n-1 (``mi``) with per-bucket windows and a prefix sum over the
+    small table of bucket sizes, never a single-partition window over all ids."""
+    d = ids.select("movie_id").distinct().withColumn(
+        "_b", F.pmod(F.xxhash64("movie_id"), F.lit(buckets)))
+    sizes = d.groupBy("_b").agg(F.count(F.lit(1)).alias("_s"))
+    offsets = F.broadcast(sizes.select(
+        "_b", (F.sum("_s").over(Window.orderBy("_b")) - F.col("_s")).alias("_o")))
+    within = F.row_number().over(Window.partitionBy("_b").orderBy("movie_id")) - 1
+    return (d.withColumn("_w", within).join(offsets, "_b")
+            .select("movie_id", (F.col("_o") + F.col("_w")).cast("int").alias("mi")))
+
+
 MOVIE_PAIR_COMMON_RATERS_SQL = """
 WITH r AS (SELECT DISTINCT movie_id, user_id FROM ratings WHERE rating IS NOT NULL),
 n AS (SELECT movie_id, count(*) AS raters FROM r GROUP BY movie_id),

@@ -24,3 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/reelframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def use_checkpoint_root(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
