@@ -264,7 +264,10 @@ def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.upsert_movie_lines(_m(spark, folder), _l(spark, folder))
+    """Merge the movie feed into the catalogue and publish the result as a Parquet table."""
+    path = work_folder(spark, "catalogue")
+    landing.write_catalogue(landing.upsert_movie_lines(_m(spark, folder), _l(spark, folder)), path)
+    return spark.read.parquet(path)
 
 
 def _convert(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -66,12 +66,12 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value and their share of all counted rows.
 
-    The histogram has one row per distinct value, so the share's denominator is a window over
-    that small table, not over the ratings.
+    The denominator is a one-row aggregate of the histogram, broadcast back to it.
     """
     hist = counted_ratings(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return hist.withColumn("share_pct", F.lit(100.0) * F.col("rows") / total)
+    total = hist.agg(F.sum("rows").alias("_total")).withColumn("_k", F.lit(1))
+    return (hist.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+            .select("rating", "rows", (F.lit(100.0) * F.col("rows") / F.col("_total")).alias("share_pct")))
 
 
 RATING_HISTOGRAM_SQL = """
@@ -217,6 +217,8 @@ def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25) -> DataFr
     sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
     eligible = sizes.where(F.col("raters") >= min_common)
     index = dense_movie_index(eligible.select("movie_id"))
+    if eligible.count() >= 2**31:
+        raise ValueError("more than 2^31 movies with enough raters; pair keys would overflow")
     raters = raters.join(index, "movie_id")
     degree = raters.groupBy("user_id").agg(F.count(F.lit(1)).alias("movies"))
     heavy = F.broadcast(degree.orderBy(F.desc("movies"), F.asc("user_id"))
@@ -251,9 +253,12 @@ def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25) -> DataFr
         (F.col("common_raters") / (F.col("na") + F.col("nb") - F.col("common_raters"))).alias("jaccard"))
 
 
-def dense_movie_index(ids: DataFrame, buckets: int = 64) -> DataFrame:
+def dense_movie_index(ids: DataFrame, buckets: int = 1 << 16) -> DataFrame:
     """Number distinct movie ids 0..n-1 (``mi``) with per-bucket windows and a prefix sum over the
-    small table of bucket sizes, never a single-partition window over all ids."""
+    table of bucket sizes (``buckets`` rows), never a single-partition window over all ids.
+
+    With 65,536 buckets a bucket holds n / 65,536 ids, so even billions of ids keep every window
+    task small, while the prefix sum runs over a table of 65,536 rows."""
     d = ids.select("movie_id").distinct().withColumn(
         "_b", F.pmod(F.xxhash64("movie_id"), F.lit(buckets)))
     sizes = d.groupBy("_b").agg(F.count(F.lit(1)).alias("_s"))

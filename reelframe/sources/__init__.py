@@ -2,7 +2,7 @@
 
 from reelframe.sources.landing import (
     accepted_rows,
-    judge_lines,
+    classify_lines,
     parse_feed,
     rejected_rows,
 )
@@ -23,7 +23,7 @@ from reelframe.sources.tables import (
 )
 
 __all__ = [
-    "accepted_rows", "judge_lines", "parse_feed", "rejected_rows",
+    "accepted_rows", "classify_lines", "parse_feed", "rejected_rows",
     "path_exists", "write_atomic", "write_headerless_csv", "write_result",
     "detect_format", "load_tables", "project_positional", "read_csv", "read_lines",
     "read_parquet", "read_table",
