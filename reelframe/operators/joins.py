@@ -30,9 +30,28 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate once and cut its lineage into the shared checkpoint folder.
+
+    Used for small results that later stages read several times (such as per-genre leaders), so
+    the work behind them is not repeated and a lost executor costs a re-read, not a recompute.
+    """
+    from reelframe.session import use_checkpoint_root
+    use_checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
-    """Collapse repeated catalogue rows.  Rows sharing a movie_id are identical copies."""
-    return movies.dropDuplicates(["movie_id"])
+    """Collapse repeated catalogue rows.
+
+    Rows sharing a movie_id are identical copies, so a plain ``distinct`` over the projected
+    columns keeps one row per movie; it plans as a hash aggregation, unlike ``dropDuplicates`` on
+    a key, which keeps the first value of every other column with a sort-based aggregation.
+    """
+    return movies.distinct()
 
 
 def movies_with_genres(movies: DataFrame, genres: DataFrame) -> DataFrame:

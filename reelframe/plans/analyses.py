@@ -15,7 +15,9 @@ from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import (
     counted_ratings, in_genre, released_since, require_positive, tagged,
 )
-from reelframe.operators.joins import genre_movie_means, one_row_per_movie, ratings_with_genres
+from reelframe.operators.joins import (
+    broadcast_if_bounded, genre_movie_means, materialize, one_row_per_movie, ratings_with_genres,
+)
 from reelframe.operators.ranking import best_rated, top_per_group, worst_rated
 
 # Release year rule in DuckDB: the year of the first ten characters when they spell a valid
@@ -168,7 +170,10 @@ def top_rater_by_genre(movies: DataFrame, genres: DataFrame, ratings: DataFrame,
     leader without a catalogue movie gives no row.  Ordered by genre.
     """
     activity = genre_user_activity(genres, ratings)
-    leaders = top_per_group(activity, ["genre"], [F.desc("rating_count")], ties, id_col="user_id")
+    # Leaders are a handful of rows per genre: compute them once and broadcast them (after a
+    # proven row bound), so the ratings are narrowed to the leaders without a shuffle.
+    leaders = broadcast_if_bounded(materialize(
+        top_per_group(activity, ["genre"], [F.desc("rating_count")], ties, id_col="user_id")))
     cand = _leader_candidates(movies, genres, ratings, leaders)
     keys = ["genre", "user_id"]
     best = best_rated(cand, keys, ties).select(

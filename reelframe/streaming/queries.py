@@ -187,7 +187,7 @@ def movie_upsert_stream(landing: DataFrame, movies: DataFrame, catalogue: str, c
             *MOVIE_COLUMNS)
         prev = state.latest_version(spark, root, before=epoch)
         if prev is None:
-            base = movies.select(*MOVIE_COLUMNS).dropDuplicates(["movie_id"]).select(
+            base = movies.select(*MOVIE_COLUMNS).distinct().select(
                 F.lit(None).cast("timestamp").alias("_received_at"),
                 F.lit(None).cast("bigint").alias("_line_id"), *MOVIE_COLUMNS)
         else:
