@@ -1,6 +1,7 @@
 """Column expressions shared by the analyses."""
 
 from reelframe.functions.columns import (
+    exact_mean,
     is_int64_text,
     profit_pct,
     register_sql_functions,
@@ -13,6 +14,7 @@ from reelframe.functions.columns import (
 )
 
 __all__ = [
+    "exact_mean",
     "is_int64_text",
     "profit_pct",
     "register_sql_functions",

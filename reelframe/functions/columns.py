@@ -54,6 +54,17 @@ def year_bucket(year: Column | str, start: int = 2000, width: int = 5, buckets:
             .otherwise(n))
 
 
+def exact_mean(value: Column | str) -> Column:
+    """Mean of a double column that does not depend on how rows are split across tasks.
+
+    Doubles summed in a different order can differ in the last bits; the values are summed as
+    ``DECIMAL(38,18)`` instead (exact and order-free for totals up to 10^20), and the exact sum is
+    converted to double once and divided by the count.
+    """
+    v = _col(value)
+    return F.try_divide(F.sum(v.cast("decimal(38,18)")).cast("double"), F.count(v).cast("double"))
+
+
 def text_length(text: Column | str) -> Column:
     """Length in Unicode code points, nothing trimmed, with 0 for a null text."""
     return F.coalesce(F.length(_col(text)), F.lit(0))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.functions.columns import exact_mean
+
 
 def group_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
     """Row count per key."""
@@ -51,7 +53,7 @@ def mean_of_means(df: DataFrame, outer: list[str], inner: list[str], value: str,
     Inner groups weigh equally, whatever their size.
     """
     inner_means = df.groupBy(*outer, *inner).agg(F.avg(value).alias("_inner_mean"))
-    return inner_means.groupBy(*outer).agg(F.avg("_inner_mean").alias(mean_name),
+    return inner_means.groupBy(*outer).agg(exact_mean("_inner_mean").alias(mean_name),
                                            F.count(F.lit(1)).alias(count_name))
 
 
@@ -60,8 +62,8 @@ def share_matching(df: DataFrame, predicate: Column, total_name: str = "total",
     """Total rows, rows matching ``predicate`` and their percentage (null for an empty input)."""
     return (df.agg(F.count(F.lit(1)).alias(total_name),
                    F.count_if(F.coalesce(predicate, F.lit(False))).alias(match_name))
-            .withColumn(pct_name, F.try_divide(F.col(match_name).cast("double"),
-                                               F.col(total_name).cast("double")) * F.lit(100.0)))
+            .withColumn(pct_name, F.try_divide(F.lit(100.0) * F.col(match_name),
+                                               F.col(total_name).cast("double"))))
 
 
 def multiset_match_count(left: DataFrame, right: DataFrame, blank_equals_null: bool = False) -> int:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.functions.columns import profit_pct, text_length, year_bucket
+from reelframe.functions.columns import exact_mean, profit_pct, text_length, year_bucket
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import (
     counted_ratings, in_genre, released_since, require_positive, tagged,
@@ -102,13 +102,13 @@ def genre_rating_summary(genres: DataFrame, ratings: DataFrame) -> DataFrame:
     Ratings are reduced to one row per movie before they meet the genre bridge.
     """
     return (genre_movie_means(genres, ratings).groupBy("genre")
-            .agg(F.avg("movie_mean").alias("avg_rating"),
+            .agg(exact_mean("movie_mean").alias("avg_rating"),
                  F.count(F.lit(1)).alias("rated_movies")))
 
 
 GENRE_RATING_SUMMARY_SQL = """
 WITH mm AS (SELECT movie_id, avg(rating) AS m FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id)
-SELECT g.genre, avg(mm.m) AS avg_rating, count(*) AS rated_movies
+SELECT g.genre, CAST(sum(CAST(mm.m AS DECIMAL(38, 18))) AS DOUBLE) / count(mm.m) AS avg_rating, count(*) AS rated_movies
 FROM genres g JOIN mm ON g.movie_id = mm.movie_id
 WHERE g.genre IS NOT NULL
 GROUP BY g.genre

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.columns import release_year
+from reelframe.functions.columns import exact_mean, release_year
 from reelframe.operators.filters import counted_ratings, tagged
 from reelframe.operators.joins import one_row_per_movie, ratings_with_genres
 from reelframe.operators.ranking import best_rated, top_per_group, worst_rated
@@ -124,14 +124,14 @@ def genre_mean_of_user_means(genres: DataFrame, ratings: DataFrame) -> DataFrame
     per_user = ratings_with_genres(ratings, genres).groupBy("genre", "user_id").agg(
         F.avg("rating").alias("user_mean"))
     return per_user.groupBy("genre").agg(F.count(F.lit(1)).alias("users"),
-                                         F.avg("user_mean").alias("avg_user_mean"))
+                                         exact_mean("user_mean").alias("avg_user_mean"))
 
 
 GENRE_MEAN_OF_USER_MEANS_SQL = """
 WITH u AS (SELECT g.genre, r.user_id, avg(r.rating) AS m
            FROM ratings r JOIN genres g ON g.movie_id = r.movie_id
            WHERE r.rating IS NOT NULL AND g.genre IS NOT NULL GROUP BY 1, 2)
-SELECT genre, count(*) AS users, avg(m) AS avg_user_mean FROM u GROUP BY genre
+SELECT genre, count(*) AS users, CAST(sum(CAST(m AS DECIMAL(38, 18))) AS DOUBLE) / count(m) AS avg_user_mean FROM u GROUP BY genre
 """
 
 

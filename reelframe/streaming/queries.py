@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe import schemas
-from reelframe.functions.columns import utc_day
+from reelframe.functions.columns import exact_mean, utc_day
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings, tagged
 from reelframe.operators.joins import one_row_per_movie
@@ -53,7 +53,7 @@ def genre_rating_summary_stream(ratings: DataFrame, genres: DataFrame, output: s
     def publish(batch: DataFrame, epoch: int) -> None:
         means = batch.select("movie_id", (F.col("s") / F.col("n")).alias("movie_mean"))
         out = g.join(means, "movie_id").groupBy("genre").agg(
-            F.avg("movie_mean").alias("avg_rating"), F.count(F.lit(1)).alias("rated_movies"))
+            exact_mean("movie_mean").alias("avg_rating"), F.count(F.lit(1)).alias("rated_movies"))
         state.publish(out, output, epoch)
 
     return _start(per_movie, checkpoint, publish, available_now=available_now)

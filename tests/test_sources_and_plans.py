@@ -31,17 +31,20 @@ def test_positional_parquet_with_extra_column(spark, data_dir, tmp_out):
 
 
 def test_text_and_parquet_inputs_agree(spark, data_dir, tmp_out):
-    folder = f"{data_dir}/sf0.001"
+    """The five analyses give the same rows from Parquet, headerless CSV and raw text lines."""
+    from reelframe.plans.cli import build_analyses
+    folder = f"{data_dir}/odd"
     tables = {t: jobs.table(spark, folder, t) for t in ("movies", "genres", "ratings")}
     csv = {}
     for t, df in tables.items():
         write_headerless_csv(df, f"{tmp_out}/{t}.csv")
         csv[t] = read_table(spark, f"{tmp_out}/{t}.csv", t)
-    lines = read_lines(spark, f"{tmp_out}/genres.csv", "genres", quoted=True)
-    for src in (csv, {**csv, "genres": lines}):
-        a = analyses.top_rater_by_genre(src["movies"], src["genres"], src["ratings"]).collect()
-        b = analyses.top_rater_by_genre(tables["movies"], tables["genres"], tables["ratings"]).collect()
-        assert sorted(a) == sorted(b)
+    lines = {t: read_lines(spark, f"{tmp_out}/{t}.csv", t, quoted=True) for t in ("movies", "genres")}
+    lines["ratings"] = read_lines(spark, f"{tmp_out}/ratings.csv", "ratings", quoted=False)
+    want = {k: sorted(v.collect()) for k, v in build_analyses(**tables).items()}
+    for src in (csv, lines):
+        got = {k: sorted(v.collect()) for k, v in build_analyses(**src).items()}
+        assert got == want
 
 
 def _plan(df):
