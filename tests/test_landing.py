@@ -95,11 +95,23 @@ def test_parsers_match_brute_force(spark, feed, brute):
 @pytest.mark.parametrize("feed,brute", [("ratings", brute_rating), ("genres", brute_genre),
                                         ("movies", brute_movie)])
 def test_parsers_on_landing_table(spark, data_dir, feed, brute):
+    import datetime as dt
     for scale in ("sf0.1", "odd"):
         landing = jobs.table(spark, f"{data_dir}/{scale}", "landing_lines")
-        parsed = parse_feed(landing, feed).select("line", "accepted").collect()
-        for r in parsed:
-            assert r.accepted == (brute(r.line) is not None), r.line
+        for r in parse_feed(landing, feed).collect():
+            want = brute(r.line)
+            assert r.accepted == (want is not None), r.line
+            if want is None:
+                continue
+            if feed == "ratings":
+                ts = None if r.rated_at is None else int(r.rated_at.replace(tzinfo=dt.timezone.utc).timestamp())
+                got = (r.user_id, r.movie_id, r.rating, ts)
+            elif feed == "genres":
+                got = (r.movie_id, r.genre)
+            else:
+                got = (r.movie_id, r.title, r.summary, r.release_date, r.runtime, r.cost, r.revenue,
+                       r.popularity)
+            assert got == want, r.line
 
 
 def test_quarantine_report_balances(spark, data_dir):
