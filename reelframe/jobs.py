@@ -179,6 +179,10 @@ def movie_pair_common_raters(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.movie_pair_common_raters(_r(spark, folder))
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.similar_movies(_m(spark, folder), _r(spark, folder))
+
+
 def sampled_users_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.sampled_users_above_mean(_r(spark, folder))
 

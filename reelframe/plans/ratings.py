@@ -269,6 +269,31 @@ def dense_movie_index(ids: DataFrame, buckets: int = 1 << 16) -> DataFrame:
             .select("movie_id", (F.col("_o") + F.col("_w")).cast("int").alias("mi")))
 
 
+def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
+                   min_common: int = 25) -> DataFrame:
+    """For each catalogue movie, its ``k`` most similar catalogue movies by Jaccard index of raters.
+
+    Built on the exact pairs of :func:`movie_pair_common_raters` (so only partners with at least
+    ``min_common`` common raters qualify).  Each pair is seen from both sides, and the per-movie
+    ranking (Jaccard, then common raters, both descending, then partner id) is a row-number filter
+    that Spark limits on both sides of the shuffle, so a movie with very many partners never sends
+    them all to one task.
+    """
+    pairs = movie_pair_common_raters(ratings, min_common)
+    both = pairs.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("similar_id"),
+                        "common_raters", "jaccard").unionByName(
+        pairs.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("similar_id"),
+                     "common_raters", "jaccard"))
+    cat = movies.select("movie_id", "title").distinct()
+    both = both.join(cat.select("movie_id"), "movie_id", "left_semi").join(
+        cat.select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title")),
+        "similar_id")
+    w = Window.partitionBy("movie_id").orderBy(F.desc("jaccard"), F.desc("common_raters"),
+                                                F.asc("similar_id"))
+    top = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select("movie_id", "rank", "similar_id", "similar_title", "common_raters", "jaccard")
+
+
 MOVIE_PAIR_COMMON_RATERS_SQL = """
 WITH r AS (SELECT DISTINCT movie_id, user_id FROM ratings WHERE rating IS NOT NULL),
 n AS (SELECT movie_id, count(*) AS raters FROM r GROUP BY movie_id),

@@ -38,6 +38,31 @@ def test_movie_pairs_with_heavy_raters(spark):
         assert got == want
 
 
+def test_similar_movies_brute_force(spark):
+    # Made-up ratings: movie 0 co-rated with everything, plus random overlaps.
+    rnd = random.Random(5)
+    rows = [(u, m, 4.0, None) for u in range(40) for m in rnd.sample(range(12), 6)]
+    rows += [(u, 0, 3.0, None) for u in range(40)]
+    movies = spark.createDataFrame([(m, f"M{m}", None, None, None, 1, 1, 1.0) for m in range(11)], schemas.MOVIES)
+    df = spark.createDataFrame(rows, schemas.RATINGS)
+    got = [(r.movie_id, r.rank, r.similar_id, r.common_raters) for r in rplans.similar_movies(movies, df, 3, 4).collect()]
+    raters = {}
+    for u, m, _, _ in rows:
+        raters.setdefault(m, set()).add(u)
+    want = []
+    for a in range(11):
+        cands = []
+        for b in range(11):
+            if b == a or b not in raters or a not in raters:
+                continue
+            c = len(raters[a] & raters[b])
+            if c >= 4:
+                cands.append((-c / len(raters[a] | raters[b]), -c, b))
+        for i, (_, negc, b) in enumerate(sorted(cands)[:3]):
+            want.append((a, i + 1, b, -negc))
+    assert sorted(got) == sorted(want)
+
+
 def test_late_rating_rows_brute_force(spark, data_dir, tmp_out):
     path = f"{data_dir}/sf0.01/ratings.parquet"
     got = jobs.late_rating_rows(spark, f"{data_dir}/sf0.01")
