@@ -28,6 +28,18 @@ ANALYSES = [
 ]
 
 
+# Number of rows each analysis returns, stated in DuckDB SQL over the same tables.
+RUN_ALL_ANALYSES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS analysis, (SELECT count(*) FROM ({sql.rstrip().rstrip(';')})) AS result_rows"
+    for name, sql in [
+        ("top_profit_by_year", analyses.TOP_PROFIT_BY_YEAR_SQL),
+        ("users_above_mean_rating", analyses.USERS_ABOVE_MEAN_RATING_SQL),
+        ("genre_rating_summary", analyses.GENRE_RATING_SUMMARY_SQL),
+        ("summary_length_by_period", analyses.SUMMARY_LENGTH_BY_PERIOD_SQL),
+        ("top_rater_by_genre", analyses.TOP_RATER_BY_GENRE_SQL),
+    ])
+
+
 def build_analyses(movies: DataFrame, genres: DataFrame, ratings: DataFrame) -> dict[str, DataFrame]:
     return {
         "top_profit_by_year": analyses.top_profit_by_year(movies),

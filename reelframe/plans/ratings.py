@@ -294,6 +294,26 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
     return top.select("movie_id", "rank", "similar_id", "similar_title", "common_raters", "jaccard")
 
 
+SIMILAR_MOVIES_SQL = """
+WITH r AS (SELECT DISTINCT movie_id, user_id FROM ratings WHERE rating IS NOT NULL),
+n AS (SELECT movie_id, count(*) AS raters FROM r GROUP BY movie_id),
+p AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS common_raters
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+      GROUP BY 1, 2 HAVING count(*) >= 25),
+j AS (SELECT p.movie_a, p.movie_b, p.common_raters,
+             p.common_raters / CAST(na.raters + nb.raters - p.common_raters AS DOUBLE) AS jaccard
+      FROM p JOIN n na ON na.movie_id = p.movie_a JOIN n nb ON nb.movie_id = p.movie_b),
+b AS (SELECT movie_a AS movie_id, movie_b AS similar_id, common_raters, jaccard FROM j
+      UNION ALL SELECT movie_b, movie_a, common_raters, jaccard FROM j),
+c AS (SELECT DISTINCT movie_id, title FROM movies),
+x AS (SELECT b.movie_id, CAST(row_number() OVER (PARTITION BY b.movie_id
+             ORDER BY b.jaccard DESC, b.common_raters DESC, b.similar_id) AS INTEGER) AS rank,
+             b.similar_id, s.title AS similar_title, b.common_raters, b.jaccard
+      FROM b JOIN c s ON s.movie_id = b.similar_id WHERE b.movie_id IN (SELECT movie_id FROM c))
+SELECT * FROM x WHERE rank <= 10
+"""
+
+
 MOVIE_PAIR_COMMON_RATERS_SQL = """
 WITH r AS (SELECT DISTINCT movie_id, user_id FROM ratings WHERE rating IS NOT NULL),
 n AS (SELECT movie_id, count(*) AS raters FROM r GROUP BY movie_id),

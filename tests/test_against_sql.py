@@ -6,10 +6,12 @@ import duckdb
 import pytest
 
 from reelframe import jobs
-from reelframe.plans import analyses, catalogue, genres, landing, ratings
+from reelframe.plans import analyses, catalogue, cli, genres, landing, ratings
 from tests.conftest import normalize
 
-MODULES = [analyses, catalogue, ratings, genres, landing]
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+              "DATE": "date", "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+MODULES = [analyses, catalogue, ratings, genres, landing, cli]
 PAIRS = sorted(
     (name.lower()[: -len("_SQL")], getattr(mod, name))
     for mod in MODULES for name in dir(mod)
@@ -42,6 +44,7 @@ def test_matches_sql(spark, data_dir, duck, scale, name, sql):
     con = duck(folder)
     rel = con.sql(sql)
     assert got.columns == rel.columns
+    assert [f.dataType.simpleString() for f in got.schema.fields] == [DUCK_TYPES.get(str(t), str(t)) for t in rel.types]
     assert normalize(got.collect()) == normalize(rel.fetchall())
 
 
