@@ -6,17 +6,27 @@ import duckdb
 import pytest
 
 from reelframe import jobs
-from reelframe.plans import analyses, catalogue, cli, genres, landing, ratings
+from reelframe.plans import analyses, catalogue, cli, genres, landing, operator_queries, ratings
 from tests.conftest import normalize
 
 DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
               "DATE": "date", "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp"}
-MODULES = [analyses, catalogue, ratings, genres, landing, cli]
-PAIRS = sorted(
-    (name.lower()[: -len("_SQL")], getattr(mod, name))
+MODULES = [analyses, catalogue, ratings, genres, landing, cli, operator_queries]
+RENAMED = {"release_year_query": "release_year"}
+PAIRS = sorted({
+    (RENAMED.get(name.lower()[: -len("_SQL")], name.lower()[: -len("_SQL")]), getattr(mod, name))
     for mod in MODULES for name in dir(mod)
-    if re.fullmatch(r"[A-Z_]+_SQL", name) and name != "RELEASE_YEAR_SQL"
-    and not name.startswith("_"))
+    if re.fullmatch(r"[A-Z_]+_SQL", name) and name != "RELEASE_YEAR_SQL" and not name.endswith("_SPARK_SQL")
+    and not name.startswith("_")})
+
+
+def query(name):
+    """The (spark, folder) function registered under ``name``."""
+    for mod in (operator_queries, jobs):
+        fn = getattr(mod, name, None)
+        if fn is not None and fn.__module__ == mod.__name__:
+            return fn
+    raise LookupError(name)
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +43,14 @@ def duck(data_dir):
 def test_every_sql_has_a_query():
     assert len(PAIRS) >= 40
     for name, _ in PAIRS:
-        assert hasattr(jobs, name), name
+        assert query(name) is not None, name
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.001"])
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_matches_sql(spark, data_dir, duck, scale, name, sql):
     folder = f"{data_dir}/{scale}"
-    got = getattr(jobs, name)(spark, folder)
+    got = query(name)(spark, folder)
     con = duck(folder)
     rel = con.sql(sql)
     assert got.columns == rel.columns
