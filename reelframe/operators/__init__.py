@@ -2,7 +2,7 @@
 
 from reelframe.operators.aggregates import (
     distinct_count, group_count, group_mean, group_min_max, group_sum, mean_of_means,
-    multiset_match_count, row_count, share_matching,
+    row_count, share_matching,
 )
 from reelframe.operators.filters import (
     counted_ratings, groups_above, in_genre, released_since, require_positive, tagged,
@@ -16,7 +16,7 @@ from reelframe.operators.ranking import best_rated, first_n, sort_by, top_per_gr
 
 __all__ = [
     "distinct_count", "group_count", "group_mean", "group_min_max", "group_sum", "mean_of_means",
-    "multiset_match_count", "row_count", "share_matching",
+    "row_count", "share_matching",
     "counted_ratings", "groups_above", "in_genre", "released_since", "require_positive", "tagged",
     "with_release_year",
     "attach_extremes", "broadcast_if_bounded", "enrich_ratings", "genre_movie_means",

@@ -64,30 +64,3 @@ def share_matching(df: DataFrame, predicate: Column, total_name: str = "total",
                    F.count_if(F.coalesce(predicate, F.lit(False))).alias(match_name))
             .withColumn(pct_name, F.try_divide(F.lit(100.0) * F.col(match_name),
                                                F.col(total_name).cast("double"))))
-
-
-def multiset_match_count(left: DataFrame, right: DataFrame, blank_equals_null: bool = False) -> int:
-    """Number of rows of ``left`` that equal a row of ``right``, matched one to one as multisets.
-
-    Both sides are grouped by all columns (nulls equal nulls) and joined null-safely; the result
-    is the sum of the smaller multiplicity of every matched row.  With ``blank_equals_null`` an
-    empty string and a null compare equal.
-    """
-    cols = left.columns
-
-    def norm(df: DataFrame) -> DataFrame:
-        out = []
-        for c, t in zip(df.columns, [f.dataType.simpleString() for f in df.schema.fields]):
-            col = F.col(f"`{c}`")
-            if blank_equals_null and t == "string":
-                col = F.when(col != "", col)
-            out.append(col.alias(c))
-        return df.select(*out).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-
-    a, b = norm(left).alias("a"), norm(right.select(*cols)).alias("b")
-    cond = None
-    for c in cols:
-        eq = F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`"))
-        cond = eq if cond is None else cond & eq
-    joined = a.join(b, cond, "inner").select(F.least(F.col("a._n"), F.col("b._n")).alias("m"))
-    return int(joined.agg(F.coalesce(F.sum("m"), F.lit(0))).first()[0])

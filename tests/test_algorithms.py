@@ -1,15 +1,13 @@
 """Queries without reference SQL, checked against brute-force versions on data built here."""
 
-import datetime as dt
 import itertools
 import random
 
 import duckdb
 import numpy as np
-import pytest
 
 from reelframe import jobs, schemas
-from reelframe.plans import models, ratings as rplans
+from reelframe.plans import ratings as rplans
 
 
 def test_movie_pairs_with_heavy_raters(spark):
@@ -163,4 +161,3 @@ def test_sampled_share_is_close(spark, data_dir):
     (full,) = [r.pct_above for r in jobs.users_above_mean_rating(spark, folder).collect()]
     r = jobs.sampled_users_above_mean(spark, folder).first()
     assert r.sampled_users > 0 and r.ci_low_pct - 2 <= full <= r.ci_high_pct + 2
-    assert dt is not None

@@ -1,7 +1,6 @@
 """Hand-checked cases on tiny tables built here (the values are made up for the tests)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelframe import schemas
 from reelframe.functions.columns import release_year, year_bucket
@@ -115,4 +114,3 @@ def test_partitioning_does_not_change_results(spark, data_dir):
 def test_null_rating_rows_ignored(spark):
     r = spark.createDataFrame([(1, 1, None, None), (1, 2, 4.0, None), (2, 1, 3.0, None)], schemas.RATINGS)
     assert rows(analyses.users_above_mean_rating(r).select("total_users", "users_above")) == [(2, 1)]
-    assert F is not None
