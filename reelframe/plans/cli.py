@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit -m reelframe.plans.cli <movies> <genres> <ratings> <output-folder>
+    python -m reelframe <movies> <genres> <ratings> <output-folder>
 
 Each input is headerless CSV (``.csv``) or Parquet, read by column position with its declared
 schema.  Each analysis result is written to its own folder under the output folder, and a run
