@@ -33,12 +33,16 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an intermediate once and cut its lineage into the shared checkpoint folder.
 
-    Used for small results that later stages read several times (such as per-genre leaders), so
-    the work behind them is not repeated and a lost executor costs a re-read, not a recompute.
+    Used for results that later stages read several times (such as per-genre leaders), so the
+    work behind them is not repeated and a lost executor costs a re-read, not a recompute.  When
+    the session names no checkpoint folder, the result is only cached.
     """
-    from reelframe.session import use_checkpoint_root
-    use_checkpoint_root(df.sparkSession)
+    from reelframe.session import has_checkpoint_root, use_checkpoint_root
     cached = df.persist()
+    if not has_checkpoint_root(df.sparkSession):
+        # Without a shared folder the result stays cached (lost blocks are recomputed).
+        return cached
+    use_checkpoint_root(df.sparkSession)
     out = cached.checkpoint()
     cached.unpersist()
     return out

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from reelframe.functions.columns import utc_day, utc_month
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings
-from reelframe.operators.joins import broadcast_if_bounded
+from reelframe.operators.joins import broadcast_if_bounded, materialize
 from reelframe.plans.analyses import users_above_mean_rating
-from reelframe.session import use_checkpoint_root
 
 
 def users_with_high_mean(ratings: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -210,10 +209,7 @@ def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25) -> DataFr
     """
     # The distinct (movie, user) set feeds five branches of the plan: compute it once, keep it,
     # and cut its lineage into the shared checkpoint folder.
-    use_checkpoint_root(ratings.sparkSession)
-    cached = counted_ratings(ratings).select("movie_id", "user_id").distinct().persist()
-    raters = cached.checkpoint()
-    cached.unpersist()
+    raters = materialize(counted_ratings(ratings).select("movie_id", "user_id").distinct())
     sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
     eligible = sizes.where(F.col("raters") >= min_common)
     index = dense_movie_index(eligible.select("movie_id"))

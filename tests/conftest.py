@@ -17,8 +17,8 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     root = s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()
     if not root:
+        # Only here, where the session names no shared folder, the tests pick their own.
         root = tempfile.mkdtemp(prefix="reelframe-ckpt-")
-        s.conf.set("spark.checkpoint.dir", root)
     s.sparkContext.setCheckpointDir(root)
     yield s
 
