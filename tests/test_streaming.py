@@ -97,3 +97,46 @@ def test_movie_upsert_stream(spark, data_dir, tmp_out):
                           lambda s: sq.movie_upsert_stream(s, movies, f"{tmp_out}/cat", f"{tmp_out}/ck"))
     got = sq.current_catalogue(spark, f"{tmp_out}/cat")
     assert rows(got) == rows(landing.upsert_movie_lines(movies, lines))
+
+
+def _forget_last_commit(checkpoint):
+    """Make the query re-run its last micro-batch, as after a crash between publishing and
+    committing: drop the newest commit marker (and its checksum) of this test's own checkpoint."""
+    import os
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return last
+
+
+@pytest.mark.parametrize("kind", ["ingest", "upsert", "top_rater"])
+def test_replayed_batch_changes_nothing(spark, tables, tmp_out, kind):
+    import os
+    out, ck = f"{tmp_out}/out", f"{tmp_out}/ck"
+    table = tables["ratings"] if kind == "top_rater" else tables["landing_lines"]
+    name = "ratings" if kind == "top_rater" else "landing_lines"
+
+    def start(stream):
+        if kind == "ingest":
+            return sq.rating_line_ingest_stream(stream, f"{out}/ok", f"{out}/bad", ck)
+        if kind == "upsert":
+            return sq.movie_upsert_stream(stream, tables["movies"], out, ck)
+        return sq.top_rater_by_genre_stream(stream, tables["movies"], tables["genres"], out, ck)
+
+    def result():
+        if kind == "ingest":
+            return spark.read.parquet(f"{out}/ok").drop("batch")
+        if kind == "upsert":
+            return sq.current_catalogue(spark, out)
+        return state.read_latest(spark, f"{out}/result")
+
+    deliver_in_two_rounds(spark, table, name, tmp_out, start)
+    before = rows(result())
+    replayed = _forget_last_commit(ck)
+    q = start(sq.table_stream(spark, f"{tmp_out}/source/*", name, max_files_per_trigger=1))
+    q.awaitTermination()
+    q.stop()
+    assert str(replayed) in os.listdir(os.path.join(ck, "commits"))
+    assert rows(result()) == before
