@@ -21,7 +21,8 @@ def deliver_in_two_rounds(spark, table, name, root, start, parts=4):
             cond = F.col("_pos") >= bounds[p]
             if bounds[p + 1] is not None:
                 cond = cond & (F.col("_pos") < bounds[p + 1])
-            write_atomic(indexed.where(cond).drop("_pos"), f"{root}/source/d{p:03d}")
+            # One file per delivery, so with one file per trigger a delivery is one micro-batch.
+            write_atomic(indexed.where(cond).drop("_pos").coalesce(1), f"{root}/source/d{p:03d}")
         q = start(sq.table_stream(spark, f"{root}/source/*", name, max_files_per_trigger=1))
         q.awaitTermination()
         q.stop()
@@ -71,14 +72,29 @@ def test_daily_counts_stream(spark, tables, tmp_out):
     assert rows(got) == rows(want)
 
 
-def test_watermarked_windows_drop_only_late_rows(spark, tables, tmp_out):
+def test_watermarked_windows_match_simulation(spark, tables, tmp_out):
+    import datetime as dt
     deliver_in_two_rounds(spark, tables["ratings"], "ratings", tmp_out,
                           lambda s: sq.windowed_rating_counts_stream(s, f"{tmp_out}/out", f"{tmp_out}/ck"))
-    got = spark.read.parquet(f"{tmp_out}/out")
-    total = tables["ratings"].where("rated_at IS NOT NULL").count()
-    counted = got.agg(F.sum("ratings")).first()[0]
-    assert 0 < counted <= total
-    assert got.groupBy("window_start").count().where("count > 1").count() == 0
+    got = {(r.window_start, r.ratings) for r in spark.read.parquet(f"{tmp_out}/out").collect()}
+    # Replay the deliveries in order: a row is dropped when its hour window ended at or before the
+    # watermark left by earlier batches; the watermark is the latest time seen minus six hours;
+    # only windows that end at or before the final watermark are emitted.
+    hour, delay = 3600, 6 * 3600
+    wm, kept = None, {}
+    for p in range(4):
+        batch = [r.rated_at for r in spark.read.parquet(f"{tmp_out}/source/d{p:03d}").collect()
+                 if r.rated_at is not None]
+        secs = [int(t.replace(tzinfo=dt.timezone.utc).timestamp()) for t in batch]
+        for t in secs:
+            start = t - t % hour
+            if wm is None or start + hour > wm:
+                kept[start] = kept.get(start, 0) + 1
+        if secs:
+            wm = max(wm if wm is not None else -2**62, max(secs) - delay)
+    want = {(dt.datetime.fromtimestamp(s0, dt.timezone.utc).replace(tzinfo=None), n)
+            for s0, n in kept.items() if s0 + hour <= wm}
+    assert got == want
 
 
 def test_line_ingest_exactly_once(spark, tables, tmp_out):
