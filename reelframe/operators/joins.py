@@ -31,21 +31,22 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute an intermediate once and cut its lineage into the shared checkpoint folder.
-
-    Used for results that later stages read several times (such as per-genre leaders), so the
-    work behind them is not repeated and a lost executor costs a re-read, not a recompute.  When
-    the session names no checkpoint folder, the result is only cached.
+    """Compute an intermediate once and continue from a copy written in the shared checkpoint
+    folder.
+
+    Used for results that later stages read several times (such as per-genre leaders or the
+    distinct rater set): the work behind them is not repeated, the plan's lineage is cut, and a
+    lost executor costs a re-read, not a recompute.  The copy is a Parquet table (columnar,
+    compressed), cheaper to write and read than a checkpointed RDD.  When the session names no
+    checkpoint folder, the result is only cached.
     """
-    from reelframe.session import has_checkpoint_root, use_checkpoint_root
-    cached = df.persist()
-    if not has_checkpoint_root(df.sparkSession):
-        # Without a shared folder the result stays cached (lost blocks are recomputed).
-        return cached
-    use_checkpoint_root(df.sparkSession)
-    out = cached.checkpoint()
-    cached.unpersist()
-    return out
+    from reelframe.session import has_checkpoint_root, work_folder
+    spark = df.sparkSession
+    if not has_checkpoint_root(spark):
+        return df.persist()
+    path = work_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
