@@ -70,3 +70,46 @@ def test_positional_csv_ignores_extra_fields(spark, tmp_path):
     assert [r[:3] for r in rows] == [(1, 2, 4.5), (3, 4, None)]
     assert rows[1][3] is None and rows[0][3] is not None
     assert schemas.RATINGS.names == ["user_id", "movie_id", "rating", "rated_at"]
+
+
+def test_materialize_with_and_without_checkpoint_folder(spark, monkeypatch):
+    from reelframe import session
+    from reelframe.operators.joins import materialize
+    df = spark.range(100).selectExpr("id", "id % 7 AS k")
+    written = materialize(df)
+    assert sorted(r.id for r in written.collect()) == list(range(100))
+    assert "parquet" in written._jdf.queryExecution().toString().lower()
+    monkeypatch.setattr(session, "has_checkpoint_root", lambda s: False)
+    cached = materialize(df)
+    assert cached.is_cached and cached.count() == 100
+    cached.unpersist()
+
+
+def test_broadcast_only_with_a_proven_bound(spark):
+    from reelframe.operators.joins import broadcast_if_bounded
+    small, big = spark.range(10), spark.range(1000)
+    joined = spark.range(5000).join(broadcast_if_bounded(small, 100), "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() or \
+        "broadcast" in joined._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert broadcast_if_bounded(big, 100) is big
+
+
+def test_dense_numbering_is_a_permutation(spark):
+    from reelframe.plans.models import dense_index
+    from reelframe.plans.ratings import dense_movie_index
+    ids = spark.createDataFrame([(v,) for v in [5, 9, 5, 2**40, -3, 7]], "movie_id long")
+    for numbered in (dense_movie_index(ids).withColumnRenamed("mi", "n"),
+                     dense_index(ids, "movie_id", "n", buckets=3)):
+        got = {r.movie_id: r.n for r in numbered.collect()}
+        assert set(got) == {5, 9, 2**40, -3, 7} and sorted(got.values()) == list(range(5))
+
+
+def test_write_result_keeps_spaces_and_header(spark, tmp_path):
+    from reelframe.sources.sinks import write_result
+    df = spark.createDataFrame([(" padded ", 1), ('say "hi", ok', 2)], "t string, n int")
+    path = str(tmp_path / "out")
+    write_result(df.coalesce(1), path)
+    import glob
+    text = open(glob.glob(f"{path}/*.csv")[0], encoding="utf-8").read()
+    assert text.splitlines()[0] == "t,n"
+    assert " padded ,1" in text and '"say ""hi"", ok",2' in text
