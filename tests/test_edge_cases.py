@@ -76,9 +76,23 @@ def test_top_rater_by_genre(tables):
 
 def test_empty_tables(spark):
     empty_r = spark.createDataFrame([], schemas.RATINGS)
-    assert rows(analyses.users_above_mean_rating(empty_r)) == [(0, 0, None)]
     empty_g = spark.createDataFrame([], schemas.GENRES)
+    empty_m = spark.createDataFrame([], schemas.MOVIES)
+    assert rows(analyses.users_above_mean_rating(empty_r)) == [(0, 0, None)]
     assert rows(analyses.genre_rating_summary(empty_g, empty_r)) == []
+    assert rows(analyses.top_profit_by_year(empty_m)) == []
+    assert rows(analyses.summary_length_by_period(empty_m, empty_g)) == []
+    assert rows(analyses.top_rater_by_genre(empty_m, empty_g, empty_r)) == []
+    assert rows(analyses.top_rater_by_genre_single(empty_m, empty_g, empty_r)) == []
+
+
+def test_strict_reading_rejects_bad_numbers(spark, tmp_path):
+    # Made-up ratings file with a non-numeric rating.
+    p = tmp_path / "bad.csv"
+    p.write_text("1,2,x\n", encoding="utf-8")
+    assert [r.rating for r in read_csv(spark, str(p), "ratings").collect()] == [None]
+    with pytest.raises(Exception):
+        read_csv(spark, str(p), "ratings", strict=True).collect()
 
 
 def test_release_year_and_buckets(spark):
