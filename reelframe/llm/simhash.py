@@ -113,9 +113,10 @@ def _grouped(df: DataFrame, text: str, id_column: str, shingle: int, distance: i
     parts = connected_components(close_fingerprints(alike, distance)).withColumnRenamed("node", "print")
     linked = alike.join(parts, "print")
     of_part = linked.groupBy("component").agg(F.min("best").alias("reached"))
-    reached = written(parts.join(of_part, "component").select("print", "reached"), "fingerprint-groups")
-    groups = alike.join(reached, "print", "left").select(
-        "print", F.coalesce("reached", "best").alias("best"))
+    reached = parts.join(of_part, "component").select("print", "reached")
+    # Written first, so that the join below can split the rows of one very common fingerprint.
+    groups = written(alike.join(reached, "print", "left").select(
+        "print", F.coalesce("reached", "best").alias("best")), "fingerprint-groups")
     return rows.join(groups, "print").select("row", "print", "id", "number",
                                              F.col("best.id").alias("component_id"),
                                              F.col("best.number").alias("first"))
