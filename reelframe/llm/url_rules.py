@@ -97,6 +97,7 @@ def judge_urls(df: DataFrame, rules: dict[str, str], url: str = "url", default:
     mined = written(mine_rules(rows.where("label is not null"), least_support, least_confidence), "url-rules")
     open_sets = rows.where("label is null").select("tokens").distinct()
     best = F.max(F.struct("confidence", "support", "verdict"))
-    judged = covered(open_sets, mined).groupBy("tokens").agg(best.alias("best"))
+    # Written first, so that the join below can split the rows of one very common set.
+    judged = written(covered(open_sets, mined).groupBy("tokens").agg(best.alias("best")), "url-sets")
     return unpacked(rows.join(judged, "tokens", "left"), host="host", path="path", rule="rule",
                     verdict=F.coalesce("label", F.when(F.col("rule").isNull(), F.col("best.verdict")), F.lit(default)))
