@@ -68,25 +68,26 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, pas
     signs = np.where(labels > 0, 1.0, -1.0)
     if len(set(signs)) < 2:
         return QualityModel(np.zeros(size, dtype=np.float32), float(signs[0]) if len(signs) else 0.0)
-    counts = {}
-    for sign in (1.0, -1.0):
-        own = np.concatenate([r for r, s in zip(rows, signs) if s == sign])
-        count = smoothing + np.bincount(own, minlength=size)
-        counts[sign] = np.log(count / count.sum())
-    ratios = counts[1.0] - counts[-1.0]
-
-    values = [ratios[r] / max(len(r), 1) ** 0.5 for r in rows]
-    norms = np.array([v @ v + 1.0 for v in values])
+    counts = {1.0: np.full(size, smoothing), -1.0: np.full(size, smoothing)}
+    for row, sign in zip(rows, signs):
+        counts[sign][row] += 1
+    ratios = np.log(counts[1.0] / counts[1.0].sum()) - np.log(counts[-1.0] / counts[-1.0].sum())
+
+    def values(i: int) -> np.ndarray:
+        return ratios[rows[i]] / max(len(rows[i]), 1) ** 0.5
+
+    norms = np.array([v @ v + 1.0 for v in map(values, range(len(rows)))])
     caps = cost * np.where(signs > 0, len(signs) / (2 * (signs > 0).sum()), len(signs) / (2 * (signs < 0).sum()))
     weights, bias, dual = np.zeros(size), 0.0, np.zeros(len(rows))
     rng = np.random.default_rng(seed)
     for _ in range(passes):
         moved = 0.0
         for i in rng.permutation(len(rows)):
-            slack = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            own = values(i)
+            slack = signs[i] * (weights[rows[i]] @ own + bias) - 1
             new = min(max(dual[i] - slack / norms[i], 0.0), caps[i])
             if step := (new - dual[i]) * signs[i]:
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * own
                 bias += step
                 dual[i] = new
                 moved = max(moved, abs(step))
@@ -107,8 +108,9 @@ def train_quality_model(df: DataFrame, labels: DataFrame, text: str = "text", id
     grams = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts]), "array<int>")
     texts = df.select(id_column, F.col(text).alias("text")).join(F.broadcast(known), id_column)
     sample = (texts.select("label", F.xxhash64(id_column, "text").alias("order"), grams("text").alias("features"))
-              .orderBy("order").limit(most_rows).toPandas())
-    return fit_model([np.asarray(f, dtype=np.int32) for f in sample["features"]], sample["label"].to_numpy())
+              .orderBy("order").limit(most_rows).toArrow())
+    rows = [f.values.to_numpy() for f in sample["features"]]
+    return fit_model(rows, sample["label"].to_numpy())
 
 
 def score_texts(df: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
