@@ -6,7 +6,8 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -48,10 +49,16 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text",
     with open(rank_file, "rb") as f:
         ranks = f.read()
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
         encode = _encoding(ranks, pattern).encode_ordinary
-        return pd.Series([[i for part in text_parts(t or "") for i in encode(part)] for t in texts])
+        # Flat 32-bit arrays: lists of Python numbers take ten times the memory.
+        parts, ends = [np.empty(0, dtype=np.int32)], [0]
+        for text in texts:
+            own = [np.array(encode(part), dtype=np.int32) for part in text_parts(text.as_py() or "")]
+            parts += own
+            ends.append(ends[-1] + sum(map(len, own)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
 
     return unpacked(packed(df, ids=ids(F.col(text))), ids="ids")
 
@@ -64,9 +71,9 @@ def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     with open(rank_file, "rb") as f:
         ranks = f.read()
 
-    @F.pandas_udf("binary")
-    def raw(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def raw(lists: pa.Array) -> pa.Array:
         decode = _encoding(ranks, SPLIT_PATTERN).decode_bytes
-        return pd.Series([decode([] if x is None else list(x)) for x in lists])
+        return pa.array([decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists], pa.binary())
 
     return unpacked(packed(df, decoded=raw(F.col(ids))), decoded="decoded")
