@@ -59,10 +59,20 @@ def exact_mean(value: Column | str) -> Column:
 
     Doubles summed in a different order can differ in the last bits; the values are summed as
     ``DECIMAL(38,18)`` instead (exact and order-free for totals up to 10^20), and the exact sum is
-    converted to double once and divided by the count.
+    converted to double once and divided by the count.  Groups with larger values or totals have
+    the plain mean.
     """
     v = _col(value)
-    return F.try_divide(F.sum(v.cast("decimal(38,18)")).cast("double"), F.count(v).cast("double"))
+    exact = v.try_cast("decimal(38,18)")
+    total = F.when(F.count(exact) == F.count(v), F.try_sum(exact)).cast("double")
+    return F.coalesce(F.try_divide(total, F.count(v).cast("double")), F.avg(v))
+
+
+def epoch_time(seconds: Column | str) -> Column:
+    """Instant of a whole number of epoch seconds; null if no timestamp can hold it."""
+    seconds = _col(seconds)
+    limit = (2**63 - 1) // 1_000_000
+    return F.timestamp_seconds(F.when(seconds.between(-limit, limit), seconds))
 
 
 def text_length(text: Column | str) -> Column:

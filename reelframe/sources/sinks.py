@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,7 +29,9 @@ def write_atomic(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "er
     """Write ``df`` to ``path`` and publish it with one rename.
 
     ``mode`` is ``errorifexists`` (the default: an existing target fails before any work),
-    ``overwrite`` (the old folder is replaced after the new one is complete) or ``ignore``.
+    ``overwrite`` (the old folder is deleted once the new one is complete, so readers may find none
+    for a moment) or ``ignore``.  A target that appears during the write is left as it is, and the
+    job fails.
     """
     spark = df.sparkSession
     fs, target = _fs(spark, path)
@@ -45,9 +48,17 @@ def write_atomic(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "er
     _, staging = _fs(spark, staging_path)
     if fs.exists(target) and mode == "overwrite":
         fs.delete(target, True)
-    if not fs.rename(staging, target):
+    # Unlike FileSystem.rename, this refuses a target that another job published meanwhile, where the
+    # other would move the new folder into it.
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.NONE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(staging), fs.makeQualified(target), options)
+    except Py4JJavaError as error:
         fs.delete(staging, True)
-        raise FileExistsError(f"could not publish {path}")
+        raise FileExistsError(f"could not publish {path}: {error.java_exception.getMessage()}") from error
     return path
 
 
@@ -68,5 +79,5 @@ def write_headerless_csv(df: DataFrame, path: str, mode: str = "errorifexists")
     options = {"header": "false", "quote": '"', "escape": '"', "quoteAll": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "nullValue": "", "emptyValue": '""',
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     return write_atomic(df, path, fmt="csv", mode=mode, options=options)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelframe import schemas
-from reelframe.functions.columns import is_int64_text
+from reelframe.functions.columns import epoch_time, is_int64_text
 
 # Options for headerless RFC 4180 CSV: fields in double quotes, an inner quote doubled, one record
 # per line, nothing trimmed, empty fields read as null.
@@ -44,7 +44,7 @@ def parse_text(text: Column, data_type: T.DataType, strict: bool = False) -> Col
         return text
     if isinstance(data_type, T.TimestampType):
         trimmed = F.trim(text)
-        epoch = F.timestamp_seconds(trimmed.try_cast("bigint"))
+        epoch = epoch_time(trimmed.try_cast("bigint"))
         parsed = F.when(is_int64_text(trimmed), epoch).otherwise(F.try_to_timestamp(trimmed))
         if strict:
             return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(

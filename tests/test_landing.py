@@ -31,6 +31,8 @@ def brute_rating(line):
     if len(f) < 3 or as_int(f[0]) is None or as_int(f[1]) is None:
         return None
     ts = as_int(f[3]) if len(f) > 3 else None
+    if ts is not None and abs(ts) > (2**63 - 1) // 10**6:  # more than a timestamp holds
+        ts = None
     return (as_int(f[0]), as_int(f[1]), as_dec(f[2]), ts)
 
 
@@ -44,9 +46,10 @@ def brute_genre(line):
 
 
 def brute_movie(line):
-    if line == "" or line.count('"') % 2 == 1:
+    try:
+        f = next(csv.reader([line], strict=True), [])
+    except csv.Error:  # a quoted field that does not end, or goes on after its end
         return None
-    f = next(csv.reader([line]))
     if len(f) < 8 or as_int(f[0].strip(" ")) is None:
         return None
     text = [v if v != "" else None for v in f[1:5]]
@@ -58,13 +61,14 @@ def brute_movie(line):
 LINES = {
     "ratings": ["1,2,4.5,838000000", "userId,movieId,rating,timestamp", "", "3,4", "5,6, 3.5 ,7",
                 "7,8,x,9", "9,10,,", "11,12,2.0", "a,1,1.0,1", "13,14,1.0,12.5,extra",
-                "99999999999999999999,1,1,1", " 15 , 16 ,0.5,17"],
+                "99999999999999999999,1,1,1", "17,18,1.0,1700000000000000", " 15 , 16 ,0.5,17"],
     "genres": ["1,Drama", "movie_id,genre", "", "2,", "3", '4,"Science, Fiction"', " 5 ,Drama ",
                "id6,drama", '7,"Dra""ma"', "8,Comedy,extra"],
     "movies": ['1,"A, B","s ""q""",2000-01-01,90,100,200,1.5',
                "2,T,S,2001-01-01,80,n/a,1.50e+08,x", "3,T,S,2001,80,1,2", "", '4,"open,S,d,r,1,2,3',
                "id,title,summary,release_date,runtime,cost,revenue,popularity",
-               "5,T,,,,,,", "6,T,S,D,R,1,2,3,extra"],
+               "5,T,,,,,,", "6,T,S,D,R,1,2,3,extra", '0,,,0",",,,,', '7,7" Single,S,D,R,1,2,3',
+               '8,7" and 12" Mix,S,D,R,1,2,3', '9,"T"x,S,D,R,1,2,3'],
 }
 
 

@@ -59,7 +59,7 @@ def test_plans_stay_native_and_pushed_down(spark, data_dir):
     assert "BatchEvalPython" not in text and "CartesianProduct" not in text
     explained = q1._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(release_date), IsNotNull(cost), IsNotNull(revenue), GreaterThanOrEqual(release_date" in explained
-    assert "ReadSchema: struct<movie_id:bigint,title:string,release_date:string,cost:bigint,revenue:bigint>" in explained
+    assert "ReadSchema: struct<title:string,release_date:string,cost:bigint,revenue:bigint>" in explained
     q5 = jobs.top_rater_by_genre(spark, folder)
     assert "WindowGroupLimit" in q5._jdf.queryExecution().toString()
     q3 = jobs.genre_rating_summary(spark, folder)
