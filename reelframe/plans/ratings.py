@@ -191,78 +191,46 @@ def late_rating_rows(ratings: DataFrame, block_rows: int = 1_000_000) -> DataFra
         (F.unix_seconds("latest_before") - F.unix_seconds("rated_at")).alias("lag_seconds"))
 
 
-def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25) -> DataFrame:
+def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25, block_movies: int = 1024) -> DataFrame:
     """Unordered movie pairs with at least ``min_common`` common raters, with their Jaccard index.
 
-    Exact, and without enumerating the pairs of the heaviest raters:
+    Exact at any size:
 
-    * a movie with fewer than ``min_common`` raters cannot be in a result pair, so it is dropped;
-    * the ``k = min_common - 1`` users with the most rated movies are set apart (at most 24 rows,
-      broadcast).  A pair reaches ``min_common`` only with at least ``min_common - k`` common
-      raters among the other users; those candidates come from a self-join on user and are
-      counted as 64-bit pair keys over a dense movie numbering, in one combining aggregation;
-    * candidates are completed exactly with the common raters among the set-apart users, which
-      every movie carries as an array of at most ``k`` ids.
-
-    The work is the sum over ordinary users of their squared numbers of rated movies, which grows
-    with the number of users, not with the square of the data.
+    * movies with fewer than ``min_common`` raters are in no such pair, so they are dropped;
+    * the heaviest raters, a fifth of ``min_common``, have rated much of the catalogue and would give
+      most of the pairs.  They are only counted for pairs that the other users nearly carry alone:
+      each movie has the list of those among them that rated it;
+    * the movies of every other user are cut into blocks of about ``block_movies``, and each pair of
+      blocks is joined on its own, so the pairs of one user are made by many tasks.
     """
-    # The distinct (movie, user) set feeds five branches of the plan: compute it once, keep it,
-    # and cut its lineage into the shared checkpoint folder.
-    raters = materialize(counted_ratings(ratings).select("movie_id", "user_id").distinct())
-    sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"))
-    eligible = sizes.where(F.col("raters") >= min_common)
-    index = dense_movie_index(eligible.select("movie_id"))
-    if eligible.count() >= 2**31:
-        raise ValueError("more than 2^31 movies with enough raters; pair keys would overflow")
-    raters = raters.join(index, "movie_id")
-    degree = raters.groupBy("user_id").agg(F.count(F.lit(1)).alias("movies"))
-    heavy = F.broadcast(degree.orderBy(F.desc("movies"), F.asc("user_id"))
-                        .limit(max(min_common - 1, 0)).select("user_id"))
-    n_heavy = heavy.count()
-    light = raters.join(heavy, "user_id", "left_anti")
-    a, b = light.alias("a"), light.alias("b")
-    light_pairs = (a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.mi") < F.col("b.mi")))
-                   .select((F.col("a.mi").cast("bigint") * F.lit(2147483648) + F.col("b.mi")).alias("key"))
-                   .groupBy("key").agg(F.count(F.lit(1)).alias("light_common"))
-                   .where(F.col("light_common") >= min_common - n_heavy)
-                   .select(F.shiftright("key", 31).cast("int").alias("ia"),
-                           (F.col("key") % F.lit(2147483648)).cast("int").alias("ib"),
-                           "light_common"))
-    heavy_sets = (raters.join(heavy, "user_id", "left_semi").groupBy("mi")
-                  .agg(F.collect_set("user_id").alias("heavy_raters")))
-    info = index.join(sizes, "movie_id").join(heavy_sets, "mi", "left")
-    ia = info.select(F.col("mi").alias("ia"), F.col("movie_id").alias("movie_a"),
-                     F.col("raters").alias("na"), F.col("heavy_raters").alias("ha"))
-    ib = info.select(F.col("mi").alias("ib"), F.col("movie_id").alias("movie_b"),
-                     F.col("raters").alias("nb"), F.col("heavy_raters").alias("hb"))
-    heavy_common = F.coalesce(F.size(F.array_intersect("ha", "hb")), F.lit(0))
-    # Pairs whose common raters are all set-apart users would need min_common of them, which is
-    # impossible with k < min_common, so the candidates above are complete.
-    pairs = (light_pairs.join(ia, "ia").join(ib, "ib")
-             .withColumn("common_raters", (F.col("light_common") + heavy_common).cast("bigint"))
-             .where(F.col("common_raters") >= min_common))
-    lo = F.least("movie_a", "movie_b")
-    hi = F.greatest("movie_a", "movie_b")
-    return pairs.select(
-        lo.alias("movie_a"), hi.alias("movie_b"), "common_raters",
-        (F.col("common_raters") / (F.col("na") + F.col("nb") - F.col("common_raters"))).alias("jaccard"))
-
-
-def dense_movie_index(ids: DataFrame, buckets: int = 1 << 16) -> DataFrame:
-    """Number distinct movie ids 0..n-1 (``mi``) with per-bucket windows and a prefix sum over the
-    table of bucket sizes (``buckets`` rows), never a single-partition window over all ids.
-
-    With 65,536 buckets a bucket holds n / 65,536 ids, so even billions of ids keep every window
-    task small, while the prefix sum runs over a table of 65,536 rows."""
-    d = ids.select("movie_id").distinct().withColumn(
-        "_b", F.pmod(F.xxhash64("movie_id"), F.lit(buckets)))
-    sizes = d.groupBy("_b").agg(F.count(F.lit(1)).alias("_s"))
-    offsets = F.broadcast(sizes.select(
-        "_b", (F.sum("_s").over(Window.orderBy("_b")) - F.col("_s")).alias("_o")))
-    within = F.row_number().over(Window.partitionBy("_b").orderBy("movie_id")) - 1
-    return (d.withColumn("_w", within).join(offsets, "_b")
-            .select("movie_id", (F.col("_o") + F.col("_w")).cast("int").alias("mi")))
+    apart = min_common // 5
+    seen = materialize(counted_ratings(ratings).select("movie_id", "user_id").distinct())
+    sizes = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters")).where(F.col("raters") >= min_common)
+    rows = materialize(seen.join(sizes.select("movie_id"), "movie_id"))
+    users = materialize(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("movies")))
+    heavy = F.broadcast(users.orderBy(F.desc("movies"), "user_id").limit(apart).select("user_id"))
+    lists = rows.join(heavy, "user_id").groupBy("movie_id").agg(F.collect_set("user_id").alias("heavy"))
+    movies = materialize(sizes.join(lists, "movie_id", "left"))
+
+    blocks = users.select("user_id", F.ceil(F.col("movies") / block_movies).cast("int").alias("blocks"))
+    rows = rows.join(heavy, "user_id", "left_anti").join(blocks, "user_id").withColumn(
+        "block", F.pmod(F.xxhash64("movie_id"), F.col("blocks")).cast("int"))
+    # Block i meets every block from i on: as the first of the two here, as the second there.
+    first = rows.select("user_id", F.col("movie_id").alias("a"), F.col("block").alias("low"),
+                        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    second = rows.select("user_id", F.col("movie_id").alias("b"),
+                         F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"))
+    met = first.join(second, ["user_id", "low", "high"]).where("low < high or a < b")
+    pairs = (met.groupBy(F.least("a", "b").alias("movie_a"), F.greatest("a", "b").alias("movie_b"))
+             .agg(F.count(F.lit(1)).alias("light")).where(F.col("light") >= min_common - apart))
+    for side in ("a", "b"):
+        pairs = pairs.join(movies.select(F.col("movie_id").alias(f"movie_{side}"), F.col("raters").alias(f"n{side}"),
+                                         F.col("heavy").alias(f"heavy_{side}")), f"movie_{side}")
+    both = F.coalesce(F.size(F.array_intersect("heavy_a", "heavy_b")), F.lit(0))
+    common = F.col("common_raters")
+    return (pairs.withColumn("common_raters", F.col("light") + both).where(common >= min_common)
+            .select("movie_a", "movie_b", "common_raters",
+                    (common / (F.col("na") + F.col("nb") - common)).alias("jaccard")))
 
 
 def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
@@ -330,7 +298,7 @@ def sampled_users_above_mean(ratings: DataFrame, fraction: float = 0.1, seed: in
     the sample is the same on every run and every partitioning; the filter runs in the scan stage,
     before any shuffle.  The interval is the normal approximation ``p +- z * sqrt(p(1-p)/n)``.
     """
-    bucket = F.abs(F.xxhash64(F.col("user_id"), F.lit(seed))) % F.lit(1_000_000)
+    bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1_000_000))
     sampled = counted_ratings(ratings).where(bucket < F.lit(int(fraction * 1_000_000)))
     per_user = sampled.groupBy("user_id").agg(F.avg("rating").alias("mean"))
     est = share_matching(per_user, F.col("mean") > threshold, "sampled_users", "sampled_above",

@@ -10,6 +10,19 @@ from reelframe import jobs, schemas
 from reelframe.plans import ratings as rplans
 
 
+def test_movie_pairs_with_many_heavy_raters_in_blocks(spark):
+    """Forty users with most of the movies each, cut into blocks (ratings made up for the test)."""
+    seen = {(m, u) for u in range(40) for m in range(60) if (m * 7 + u * 3) % 5}
+    seen |= {(m, u) for u in range(40, 90) for m in range(60) if (m + u) % 11 == 0}
+    df = spark.createDataFrame([(u, m, 3.0, None) for m, u in seen], "user_id long, movie_id long, rating double, rated_at timestamp")
+    raters = {m: {u for n, u in seen if n == m} for m in range(60)}
+    want = {(a, b): len(raters[a] & raters[b]) for a in raters for b in raters
+            if a < b and len(raters[a] & raters[b]) >= 25}
+    for size in (7, 1024):
+        got = rplans.movie_pair_common_raters(df, 25, block_movies=size).collect()
+        assert {(r.movie_a, r.movie_b): r.common_raters for r in got} == want and len(got) == len(want) > 0
+
+
 def test_movie_pairs_with_heavy_raters(spark):
     # Made-up ratings: three heavy raters who rated everything, plus light raters.
     rnd = random.Random(3)

@@ -96,10 +96,8 @@ def test_broadcast_only_with_a_proven_bound(spark):
 
 def test_dense_numbering_is_a_permutation(spark):
     from reelframe.plans.models import dense_index
-    from reelframe.plans.ratings import dense_movie_index
     ids = spark.createDataFrame([(v,) for v in [5, 9, 5, 2**40, -3, 7]], "movie_id long")
-    for numbered in (dense_movie_index(ids).withColumnRenamed("mi", "n"),
-                     dense_index(ids, "movie_id", "n", buckets=3)):
+    for numbered in (dense_index(ids, "movie_id", "n"), dense_index(ids, "movie_id", "n", buckets=3)):
         got = {r.movie_id: r.n for r in numbered.collect()}
         assert set(got) == {5, 9, 2**40, -3, 7} and sorted(got.values()) == list(range(5))
 
