@@ -148,3 +148,34 @@ def read_lines(spark: SparkSession, path: str | list[str], table: str | T.Struct
         parts = F.split("value", ",", -1)
         fields = lines.select(*[F.try_element_at(parts, F.lit(i + 1)).alias(f"_c{i}") for i in range(n)])
     return project_positional(fields, schema, strict)
+
+
+def line_fields(line: Column, quoted: bool) -> Column:
+    """All fields of a raw line, in order, as text; empty fields are empty strings.
+
+    With ``quoted``, a double quote opens a quoted field as its first character only.  Inside, commas
+    are text and doubled quotes stand for one; text after the closing quote is appended, and a field
+    that is not closed runs to the end of the line.  Otherwise every comma splits.
+    """
+    if not quoted:
+        return F.split(line, ",", -1)
+    inside = r'[^"]*+(?:""[^"]*+)*+'
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f'(?s),("{inside}(?:"[^,]*+)?|[^,]*+)'), F.lit(1))
+
+    def text(field: Column) -> Column:
+        body = F.replace(F.regexp_extract(field, f'^"({inside})', 1), F.lit('""'), F.lit('"'))
+        rest = F.regexp_extract(field, f'(?s)^"{inside}"(.*)', 1)
+        return F.when(field.startswith('"'), F.concat(body, rest)).otherwise(field)
+
+    return F.transform(fields, text)
+
+
+def read_line_fields(spark: SparkSession, path: str, quoted_feeds: tuple[str, ...] = ("movies",)) -> DataFrame:
+    """``feed`` and ``fields`` (see :func:`line_fields`) of every line of text files, empty ones too.
+
+    The files lie in one folder for each feed (``feed=<name>``).
+    """
+    lines = spark.read.schema("value string, feed string").text(path)
+    quoted = F.coalesce(F.col("feed").isin(*quoted_feeds), F.lit(False))
+    return lines.select("feed", F.when(quoted, line_fields(F.col("value"), True))
+                        .otherwise(line_fields(F.col("value"), False)).alias("fields"))

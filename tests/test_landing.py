@@ -141,3 +141,15 @@ def test_upsert_is_idempotent(spark, data_dir):
     a, b = sorted(once.collect()), sorted(twice.collect())
     assert a == b
     assert len(a) == once.select("movie_id").distinct().count()
+
+
+def test_line_fields_equal_plain_reader(spark):
+    from pyspark.sql import functions as F
+
+    from reelframe.sources.tables import line_fields
+
+    lines = LINES["movies"] + LINES["genres"] + [",", ",a,", '"a""b",c,""', '"a"b"c,d', '"a,b', ' "a",b', '"",', '"a""', "é,🙂"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    for row in df.select("line", line_fields(F.col("line"), True).alias("q"), line_fields(F.col("line"), False).alias("p")).collect():
+        assert row.q == (next(csv.reader([row.line]), None) or [""]), row.line
+        assert row.p == row.line.split(",")
