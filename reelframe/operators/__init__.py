@@ -9,7 +9,7 @@ from reelframe.operators.filters import (
     with_release_year,
 )
 from reelframe.operators.joins import (
-    attach_extremes, broadcast_if_bounded, enrich_ratings, genre_movie_means,
+    attach_extremes, enrich_ratings, genre_movie_means,
     movies_with_genres, one_row_per_movie, ratings_with_genres,
 )
 from reelframe.operators.ranking import best_rated, first_n, sort_by, top_per_group, worst_rated
@@ -19,7 +19,7 @@ __all__ = [
     "row_count", "share_matching",
     "counted_ratings", "groups_above", "in_genre", "released_since", "require_positive", "tagged",
     "with_release_year",
-    "attach_extremes", "broadcast_if_bounded", "enrich_ratings", "genre_movie_means",
+    "attach_extremes", "enrich_ratings", "genre_movie_means",
     "movies_with_genres", "one_row_per_movie", "ratings_with_genres",
     "best_rated", "first_n", "sort_by", "top_per_group", "worst_rated",
 ]

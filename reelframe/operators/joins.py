@@ -4,49 +4,28 @@ All joins are inner equi-joins on ``movie_id`` and carry no strategy hint by def
 execution, Spark measures each side after its shuffle stage and turns the join into a broadcast
 hash join only when the measured side is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
 and it splits the partitions of a hot key (one movie holds about a tenth of all ratings) when the
-join stays a sort-merge join.  Where a caller wants to broadcast eagerly, :func:`broadcast_if_bounded`
-first proves a row bound and otherwise leaves the join to the shuffle path.
+join stays a sort-merge join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelframe.operators.filters import counted_ratings, tagged
-
-# Largest dimension side (rows) that is broadcast without a shuffle when its size is proven.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df`` itself.
-
-    The proof is a ``limit(max_rows + 1).count()``, which stops reading as soon as the bound is
-    exceeded, so checking a large table costs little.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from reelframe.session import work_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute an intermediate once and continue from a copy written in the shared checkpoint
-    folder.
+    """Compute an intermediate once and continue from a copy in the shared checkpoint folder.
 
     Used for results that later stages read several times (such as per-genre leaders or the
     distinct rater set): the work behind them is not repeated, the plan's lineage is cut, and a
-    lost executor costs a re-read, not a recompute.  The copy is a Parquet table (columnar,
-    compressed), cheaper to write and read than a checkpointed RDD.  When the session names no
-    checkpoint folder, the result is only cached.
+    lost executor costs a re-read, not a recompute.  Spark knows the size of the copy, a Parquet
+    table, and broadcasts it in joins only if it is small.
     """
-    from reelframe.session import has_checkpoint_root, work_folder
-    spark = df.sparkSession
-    if not has_checkpoint_root(spark):
-        return df.persist()
-    path = work_folder(spark, "materialized")
+    path = work_folder(df.sparkSession, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
@@ -76,9 +55,11 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame, genres: DataFrame) ->
     """Every combination of a counted rating, a tagged genre row and a movies row of one movie.
 
     The catalogue rows are joined as they are (a repeated catalogue row repeats the combination).
+    Genres and catalogue are joined first, so the ratings pass through one join.
     """
-    cat = movies.select("movie_id", "title", "popularity")
-    return (ratings_with_genres(ratings, genres).join(cat, "movie_id")
+    described = tagged(genres).select("movie_id", "genre").join(
+        movies.select("movie_id", "title", "popularity"), "movie_id")
+    return (counted_ratings(ratings).join(described, "movie_id")
             .select("genre", "user_id", "movie_id", "title", "rating", "popularity"))
 
 

@@ -16,7 +16,7 @@ from reelframe.operators.filters import (
     counted_ratings, in_genre, released_since, require_positive, tagged,
 )
 from reelframe.operators.joins import (
-    broadcast_if_bounded, genre_movie_means, materialize, one_row_per_movie, ratings_with_genres,
+    attach_extremes, genre_movie_means, materialize, one_row_per_movie, ratings_with_genres,
 )
 from reelframe.operators.ranking import best_rated, top_per_group, worst_rated
 
@@ -169,10 +169,10 @@ def top_rater_by_genre(movies: DataFrame, genres: DataFrame, ratings: DataFrame,
     leader without a catalogue movie gives no row.  Ordered by genre.
     """
     activity = genre_user_activity(genres, ratings)
-    # Leaders are a handful of rows per genre: compute them once and broadcast them (after a
-    # proven row bound), so the ratings are narrowed to the leaders without a shuffle.
-    leaders = broadcast_if_bounded(materialize(
-        top_per_group(activity, ["genre"], [F.desc("rating_count")], ties, id_col="user_id")))
+    # Leaders are a handful of rows per genre.  Once they are written, Spark knows that and narrows
+    # the ratings to them without a shuffle.
+    leaders = materialize(
+        top_per_group(activity, ["genre"], [F.desc("rating_count")], ties, id_col="user_id"))
     cand = _leader_candidates(movies, genres, ratings, leaders)
     keys = ["genre", "user_id"]
     best = best_rated(cand, keys, ties).select(
@@ -181,7 +181,7 @@ def top_rater_by_genre(movies: DataFrame, genres: DataFrame, ratings: DataFrame,
     worst = worst_rated(cand, keys, ties).select(
         *keys, F.col("movie_id").alias("worst_movie_id"), F.col("title").alias("worst_title"),
         F.col("rating").alias("worst_rating"))
-    out = leaders.join(best, keys).join(worst, keys)
+    out = attach_extremes(leaders, best, worst, keys)
     if ties == "first":
         cols = ["genre", "user_id", "rating_count", "best_movie_id", "best_title", "best_rating",
                 "worst_movie_id", "worst_title", "worst_rating"]

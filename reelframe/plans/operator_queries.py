@@ -225,8 +225,8 @@ DISTINCT_COUNT_SQL = 'SELECT count(DISTINCT user_id) AS "distinct" FROM ratings'
 
 def mean_of_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre, the mean of its movies' mean ratings (movies weigh equally)."""
-    rg = ops.ratings_with_genres(_t(spark, folder, "ratings"), _t(spark, folder, "genres"))
-    return ops.mean_of_means(rg, ["genre"], ["movie_id"], "rating")
+    means = ops.genre_movie_means(_t(spark, folder, "genres"), _t(spark, folder, "ratings"))
+    return ops.mean_of_means(means, ["genre"], ["movie_id"], "movie_mean")
 
 
 MEAN_OF_MEANS_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.columns import utc_day, utc_month
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings
-from reelframe.operators.joins import broadcast_if_bounded, materialize
+from reelframe.operators.joins import materialize
 from reelframe.plans.analyses import users_above_mean_rating
 
 
@@ -179,7 +179,6 @@ def late_rating_rows(ratings: DataFrame, block_rows: int = 1_000_000) -> DataFra
     order = Window.orderBy("arrival_file", "block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = block_max.select(
         "arrival_file", "block", F.max("block_max").over(order).alias("before_block"))
-    before_block = broadcast_if_bounded(before_block)
     within = Window.partitionBy("arrival_file", "block").orderBy("arrival_row").rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = (r.join(before_block, ["arrival_file", "block"])
@@ -244,10 +243,9 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, k: int = 10,
     them all to one task.
     """
     pairs = movie_pair_common_raters(ratings, min_common)
-    both = pairs.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("similar_id"),
-                        "common_raters", "jaccard").unionByName(
-        pairs.select(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("similar_id"),
-                     "common_raters", "jaccard"))
+    sides = F.array(*[F.struct(F.col(own).alias("movie_id"), F.col(other).alias("similar_id"))
+                      for own, other in (("movie_a", "movie_b"), ("movie_b", "movie_a"))])
+    both = pairs.select(F.inline(sides), "common_raters", "jaccard")
     cat = movies.select("movie_id", "title").distinct()
     both = both.join(cat.select("movie_id"), "movie_id", "left_semi").join(
         cat.select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title")),

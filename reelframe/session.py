@@ -32,8 +32,3 @@ def use_checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    """True when the session names a shared checkpoint folder."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

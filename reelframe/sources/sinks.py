@@ -28,26 +28,24 @@ def write_atomic(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "er
                  options: dict | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path`` and publish it with one rename.
 
-    ``mode`` is ``errorifexists`` (the default: an existing target fails before any work),
-    ``overwrite`` (the old folder is deleted once the new one is complete, so readers may find none
-    for a moment) or ``ignore``.  A target that appears during the write is left as it is, and the
-    job fails.
+    ``mode`` says what an existing target means: ``errorifexists`` (the default) fails before any
+    work, ``ignore`` leaves it and writes nothing.  Nothing is ever replaced.  A target that appears
+    during the write is left as it is, and the job fails.
     """
+    if mode not in ("errorifexists", "ignore"):
+        raise ValueError(f"unknown mode {mode}")
     spark = df.sparkSession
     fs, target = _fs(spark, path)
     if fs.exists(target):
-        if mode in ("error", "errorifexists"):
-            raise FileExistsError(f"[PATH_ALREADY_EXISTS] {path} already exists")
         if mode == "ignore":
             return path
+        raise FileExistsError(f"[PATH_ALREADY_EXISTS] {path} already exists")
     staging_path = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
     writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging_path)
     _, staging = _fs(spark, staging_path)
-    if fs.exists(target) and mode == "overwrite":
-        fs.delete(target, True)
     # Unlike FileSystem.rename, this refuses a target that another job published meanwhile, where the
     # other would move the new folder into it.
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs

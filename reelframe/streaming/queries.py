@@ -4,7 +4,8 @@ Every function starts a streaming query over a file-source stream (appended Parq
 returns the :class:`StreamingQuery`; progress and state live in the given checkpoint folder, so a
 stopped query resumes where it left off.  Results are published by ``foreachBatch`` either as the
 aggregate state Spark keeps (complete mode over compact keys: movies, users, days) or as
-versioned snapshots (see :mod:`reelframe.streaming.state`).
+versioned tables (see :mod:`reelframe.streaming.state`), of which the last ``keep`` versions stay.
+An output folder belongs to one checkpoint folder: use a new one with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from reelframe import schemas
 from reelframe.functions.columns import exact_mean, utc_day
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings, tagged
-from reelframe.operators.joins import one_row_per_movie
+from reelframe.operators.joins import attach_extremes, one_row_per_movie
 from reelframe.operators.ranking import best_rated, top_per_group, worst_rated
 from reelframe.schemas import MOVIE_COLUMNS
 from reelframe.sources.landing import accepted_rows, parse_feed, rejected_rows
 from reelframe.sources.sinks import write_atomic
-from reelframe.streaming import state
+from reelframe.streaming.state import StateTable, read_latest
 
 
 def table_stream(spark: SparkSession, path: str, table: str,
@@ -42,49 +43,52 @@ def _start(stream: DataFrame, checkpoint: str, handler, output_mode: str = "comp
 
 
 def genre_rating_summary_stream(ratings: DataFrame, genres: DataFrame, output: str,
-                                checkpoint: str, available_now: bool = True):
+                                checkpoint: str, available_now: bool = True, keep: int = 3):
     """Keep ``genre_rating_summary`` current: per-movie (sum, count) is the streaming state;
     each micro-batch joins the whole per-movie state with the static genre table and publishes
     the per-genre mean of movie means."""
     per_movie = counted_ratings(ratings).groupBy("movie_id").agg(
         F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
     g = tagged(genres).select("movie_id", "genre")
+    results = StateTable(output, keep=keep)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         means = batch.select("movie_id", (F.col("s") / F.col("n")).alias("movie_mean"))
         out = g.join(means, "movie_id").groupBy("genre").agg(
             exact_mean("movie_mean").alias("avg_rating"), F.count(F.lit(1)).alias("rated_movies"))
-        state.publish(out, output, epoch)
+        results.publish(out, epoch)
 
     return _start(per_movie, checkpoint, publish, available_now=available_now)
 
 
 def users_above_mean_stream(ratings: DataFrame, output: str, checkpoint: str,
-                            threshold: float = 3.0, available_now: bool = True):
+                            threshold: float = 3.0, available_now: bool = True, keep: int = 3):
     """Keep the generous-rater count and share current; per-user (sum, count) is the state."""
     per_user = counted_ratings(ratings).groupBy("user_id").agg(
         F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    results = StateTable(output, keep=keep)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         out = share_matching(batch, (F.col("s") / F.col("n")) > threshold,
                              "total_users", "users_above", "pct_above")
-        state.publish(out, output, epoch)
+        results.publish(out, epoch)
 
     return _start(per_user, checkpoint, publish, available_now=available_now)
 
 
 def daily_rating_counts_stream(ratings: DataFrame, output: str, checkpoint: str,
-                               available_now: bool = True):
+                               available_now: bool = True, keep: int = 3):
     """Ratings per UTC day of rated_at, late rows included (no watermark: a day never closes)."""
     per_day = (ratings.where(F.col("rated_at").isNotNull())
                .groupBy(utc_day("rated_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("s"),
                     F.count("rating").alias("n")))
+    results = StateTable(output, keep=keep)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         out = batch.select("day", "ratings",
                            F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("mean_rating"))
-        state.publish(out, output, epoch)
+        results.publish(out, epoch)
 
     return _start(per_day, checkpoint, publish, available_now=available_now)
 
@@ -108,47 +112,46 @@ def windowed_rating_counts_stream(ratings: DataFrame, output: str, checkpoint: s
 
 
 def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: DataFrame,
-                              output: str, checkpoint: str, available_now: bool = True):
+                              output: str, checkpoint: str, available_now: bool = True,
+                              keep: int = 3, buckets: int = 64):
     """Maintain each genre's most active rater(s) with best and worst movie.
 
-    The state is three compact snapshots under ``output/state``: activity per (genre, user), and
-    the tied best and worst catalogue movies per (genre, user).  A micro-batch merges its own
-    rows into the previous versions and publishes the result table as ``output/result``.
+    Activity, best and worst movies per (genre, user) are kept in ``buckets`` each, of which a
+    micro-batch rewrites those that its rows fall in.  Counts only grow, so the new leaders are among
+    the old ones and the users of these buckets.  The result is the table ``output/result``.
     """
     g = tagged(genres).select("movie_id", "genre")
     cat = one_row_per_movie(movies.select("movie_id", "title", "popularity"))
     keys = ["genre", "user_id"]
     root = output.rstrip("/")
+    activity, best, worst = (StateTable(f"{root}/{name}", keys, buckets, keep)
+                             for name in ("activity", "best", "worst"))
+    leading, results = (StateTable(f"{root}/{name}", keep=keep) for name in ("leaders", "result"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         rg = counted_ratings(batch).select("user_id", "movie_id", "rating").join(g, "movie_id")
-        act = rg.groupBy(*keys).agg(F.count(F.lit(1)).alias("rating_count"))
-        cand = rg.join(cat, "movie_id").select(*keys, "movie_id", "title", "rating", "popularity")
-        prev = state.latest_version(spark, f"{root}/activity", before=epoch)
-        if prev is not None:
-            act = act.unionByName(state.read_version(spark, f"{root}/activity", prev))
-            best_prev = state.read_version(spark, f"{root}/best", prev)
-            worst_prev = state.read_version(spark, f"{root}/worst", prev)
-        else:
-            best_prev = worst_prev = None
-        act = act.groupBy(*keys).agg(F.sum("rating_count").alias("rating_count"))
-        best = best_rated(cand if best_prev is None else cand.unionByName(best_prev), keys).distinct()
-        worst = worst_rated(cand if worst_prev is None else cand.unionByName(worst_prev), keys).distinct()
-        state.publish(act, f"{root}/activity", epoch)
-        state.publish(best, f"{root}/best", epoch)
-        state.publish(worst, f"{root}/worst", epoch)
-        act = state.read_version(spark, f"{root}/activity", epoch)
-        best = state.read_version(spark, f"{root}/best", epoch)
-        worst = state.read_version(spark, f"{root}/worst", epoch)
-        leaders = top_per_group(act, ["genre"], [F.desc("rating_count")], "all")
-        b = best.select(*keys, F.col("title").alias("best_title"), F.col("rating").alias("best_rating"))
-        w = worst.select(*keys, F.col("title").alias("worst_title"),
-                         F.col("rating").alias("worst_rating"))
-        out = (leaders.join(b, keys).join(w, keys)
-               .select("genre", "user_id", "rating_count", "best_title", "best_rating",
-                       "worst_title", "worst_rating").distinct())
-        state.publish(out, f"{root}/result", epoch)
+        touched = activity.buckets_of(rg)
+        counts = rg.groupBy(*keys).agg(F.count(F.lit(1)).alias("rating_count"))
+        activity.publish(activity.with_earlier(counts, epoch, touched).groupBy(*keys)
+                         .agg(F.sum("rating_count").alias("rating_count")), epoch)
+        rated = rg.join(cat, "movie_id").select(*keys, "movie_id", "title", "rating", "popularity")
+        best.publish(best_rated(best.with_earlier(rated, epoch, touched), keys).distinct(), epoch)
+        worst.publish(worst_rated(worst.with_earlier(rated, epoch, touched), keys).distinct(), epoch)
+
+        # An old leader whose count has grown is there twice; the higher count is the current one.
+        rivals = activity.with_earlier(counts.limit(0), epoch + 1, touched)
+        before = read_latest(spark, leading.root, before=epoch)
+        rivals = rivals if before is None else rivals.unionByName(before)
+        rivals = rivals.groupBy(*keys).agg(F.max("rating_count").alias("rating_count"))
+        leading.publish(top_per_group(rivals, ["genre"], [F.desc("rating_count")], "all"), epoch)
+        leaders = read_latest(spark, leading.root, before=epoch + 1)
+        where = activity.buckets_of(leaders)
+        b, w = (table.with_earlier(rated.limit(0), epoch + 1, where).select(
+                    *keys, F.col("title").alias(f"{name}_title"), F.col("rating").alias(f"{name}_rating"))
+                for name, table in (("best", best), ("worst", worst)))
+        results.publish(attach_extremes(leaders, b, w, keys).select(
+            *keys, "rating_count", "best_title", "best_rating", "worst_title", "worst_rating").distinct(), epoch)
 
     return _start(ratings, checkpoint, publish, output_mode="append", available_now=available_now)
 
@@ -156,55 +159,51 @@ def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: Dat
 def rating_line_ingest_stream(landing: DataFrame, target: str, quarantine: str, checkpoint: str,
                               available_now: bool = True):
     """Parse the ratings feed as it lands: accepted rows go to ``target``, rejected lines to
-    ``quarantine``, one folder per micro-batch (``batch=<id>``).  A replayed micro-batch replaces
-    its own folders, so each line lands exactly once across stops and restarts."""
+    ``quarantine``, one folder per micro-batch (``batch=<id>``).  A repeated micro-batch has the same
+    rows and leaves its finished folders as they are, so each line lands exactly once."""
 
     def publish(batch: DataFrame, epoch: int) -> None:
         parsed = parse_feed(batch, "ratings")
         write_atomic(accepted_rows(parsed, "ratings"), f"{target.rstrip('/')}/batch={epoch}",
-                     mode="overwrite")
+                     mode="ignore")
         write_atomic(rejected_rows(parsed), f"{quarantine.rstrip('/')}/batch={epoch}",
-                     mode="overwrite")
+                     mode="ignore")
 
     return _start(landing, checkpoint, publish, output_mode="append", available_now=available_now)
 
 
 def movie_upsert_stream(landing: DataFrame, movies: DataFrame, catalogue: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, keep: int = 3, buckets: int = 64):
     """Apply the movie feed to the catalogue as it lands.
 
-    Each catalogue version keeps, per movie, the arrival (received_at, line_id) of the line that
-    set it.  A micro-batch's newest line per movie replaces the row only if it arrived later than
-    the applied one, so replays and out-of-order batches change nothing.
+    The catalogue keeps, per movie, the arrival (received_at, line_id) of the line that set it.  A
+    micro-batch's newest line per movie replaces the row only if it arrived later than the applied
+    one, so repeated and out-of-order batches change nothing.  The first batch writes the whole
+    catalogue, later ones the buckets of the movies that they name.
     """
-    root = catalogue.rstrip("/")
+    table = StateTable(catalogue, ["movie_id"], buckets, keep)
     order_cols = ["_received_at", "_line_id"]
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         lines = parse_feed(batch, "movies").where("accepted").select(
             F.col("received_at").alias("_received_at"), F.col("line_id").alias("_line_id"),
             *MOVIE_COLUMNS)
-        prev = state.latest_version(spark, root, before=epoch)
-        if prev is None:
-            base = movies.select(*MOVIE_COLUMNS).distinct().select(
+        if table.read(batch.sparkSession, before=epoch) is None:
+            rows = lines.unionByName(movies.select(*MOVIE_COLUMNS).distinct().select(
                 F.lit(None).cast("timestamp").alias("_received_at"),
-                F.lit(None).cast("bigint").alias("_line_id"), *MOVIE_COLUMNS)
+                F.lit(None).cast("bigint").alias("_line_id"), *MOVIE_COLUMNS))
         else:
-            base = state.read_version(spark, root, prev)
+            rows = table.with_earlier(lines, epoch, table.buckets_of(lines))
         rest = [c for c in MOVIE_COLUMNS if c != "movie_id"]
         newest = F.max(F.struct(*order_cols, *rest)).alias("_n")
-        merged = (base.unionByName(lines).groupBy("movie_id").agg(newest)
-                  .select(*[F.col(f"_n.{c}").alias(c) for c in order_cols], "movie_id",
-                          *[F.col(f"_n.{c}").alias(c) for c in rest]))
-        state.publish(merged, root, epoch)
+        table.publish(rows.groupBy("movie_id").agg(newest)
+                      .select(*[F.col(f"_n.{c}").alias(c) for c in order_cols], "movie_id",
+                              *[F.col(f"_n.{c}").alias(c) for c in rest]), epoch)
 
     return _start(landing, checkpoint, publish, output_mode="append", available_now=available_now)
 
 
 def current_catalogue(spark: SparkSession, catalogue: str) -> DataFrame | None:
-    """The newest published catalogue version with the eight movies columns."""
-    df = state.read_latest(spark, catalogue)
+    """The newest state of the catalogue with the eight movies columns."""
+    df = StateTable(catalogue, ["movie_id"]).read(spark)
     return None if df is None else df.select(*MOVIE_COLUMNS)
-
-

@@ -72,26 +72,18 @@ def test_positional_csv_ignores_extra_fields(spark, tmp_path):
     assert schemas.RATINGS.names == ["user_id", "movie_id", "rating", "rated_at"]
 
 
-def test_materialize_with_and_without_checkpoint_folder(spark, monkeypatch):
-    from reelframe import session
+def test_materialize_writes_a_table(spark):
     from reelframe.operators.joins import materialize
     df = spark.range(100).selectExpr("id", "id % 7 AS k")
     written = materialize(df)
     assert sorted(r.id for r in written.collect()) == list(range(100))
     assert "parquet" in written._jdf.queryExecution().toString().lower()
-    monkeypatch.setattr(session, "has_checkpoint_root", lambda s: False)
-    cached = materialize(df)
-    assert cached.is_cached and cached.count() == 100
-    cached.unpersist()
-
-
-def test_broadcast_only_with_a_proven_bound(spark):
-    from reelframe.operators.joins import broadcast_if_bounded
-    small, big = spark.range(10), spark.range(1000)
-    joined = spark.range(5000).join(broadcast_if_bounded(small, 100), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() or \
-        "broadcast" in joined._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert broadcast_if_bounded(big, 100) is big
+
+
+def test_a_small_written_table_is_broadcast(spark):
+    from reelframe.operators.joins import materialize
+    plan = spark.range(5000).join(materialize(spark.range(10)), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
 
 
 def test_dense_numbering_is_a_permutation(spark):

@@ -71,8 +71,10 @@ def test_write_atomic_refuses_existing(spark, tmp_out):
     write_atomic(df, f"{tmp_out}/x")
     with pytest.raises(FileExistsError):
         write_atomic(df, f"{tmp_out}/x")
-    write_atomic(spark.range(5), f"{tmp_out}/x", mode="overwrite")
-    assert spark.read.parquet(f"{tmp_out}/x").count() == 5
+    write_atomic(spark.range(5), f"{tmp_out}/x", mode="ignore")
+    with pytest.raises(ValueError):
+        write_atomic(spark.range(5), f"{tmp_out}/x", mode="overwrite")
+    assert spark.read.parquet(f"{tmp_out}/x").count() == 3
 
 
 def test_cli_usage_and_run(spark, data_dir, tmp_out, capsys):

@@ -156,3 +156,34 @@ def test_replayed_batch_changes_nothing(spark, tables, tmp_out, kind):
     q.stop()
     assert str(replayed) in os.listdir(os.path.join(ck, "commits"))
     assert rows(result()) == before
+
+
+def test_state_table_rewrites_touched_buckets_and_keeps_few_copies(spark, tmp_out):
+    import os
+    table = state.StateTable(f"{tmp_out}/t", ["k"], buckets=8, keep=2)
+    table.publish(spark.range(100).selectExpr("id AS k", "0 AS v"), 0)
+    one = table.buckets_of(spark.sql("SELECT 7L AS k"))
+    for version in range(1, 6):
+        rows = table.with_earlier(spark.sql(f"SELECT 7L AS k, {version} AS v"), version, one)
+        table.publish(rows.groupBy("k").agg(F.max("v").alias("v")), version)
+    # The same version again, as after a stop before the commit, changes nothing.
+    table.publish(spark.sql("SELECT 7L AS k, -1 AS v"), 5)
+    assert {r.k: r.v for r in table.read(spark).collect()} == {k: 5 * (k == 7) for k in range(100)}
+    assert {r.k: r.v for r in table.read(spark, before=5).collect()}[7] == 4
+    buckets = {v: sum(b.startswith("bucket=") for b in os.listdir(f"{tmp_out}/t/{v}")) for v in os.listdir(f"{tmp_out}/t")}
+    assert buckets == {"v=0": 7, "v=4": 1, "v=5": 1}
+
+
+def test_leader_without_a_catalogue_movie_still_leads(spark, tmp_out):
+    """Made-up ratings: user 1 leads with movies that the catalogue lacks, so the genre has no row."""
+    ratings = spark.createDataFrame([(1, 90, 4.0), (1, 91, 4.0), (1, 92, 4.0), (2, 10, 3.0), (2, 10, 2.0), (2, 10, 5.0), (2, 10, 1.0)],
+                                    "user_id long, movie_id long, rating double").withColumn("rated_at", F.lit(None).cast("timestamp"))
+    genres = spark.createDataFrame([(m, "Drama") for m in (10, 90, 91, 92)], "movie_id long, genre string")
+    movies = spark.createDataFrame([(10, "Ten", 1.0)], "movie_id long, title string, popularity double")
+    results = []
+    for n, part in enumerate((ratings.where("user_id = 1 OR rating < 3"), ratings.where("user_id = 2 AND rating >= 3"))):
+        write_atomic(part.coalesce(1), f"{tmp_out}/source/d{n}")
+        sq.top_rater_by_genre_stream(sq.table_stream(spark, f"{tmp_out}/source/*", "ratings"), movies, genres,
+                                     f"{tmp_out}/out", f"{tmp_out}/ck").awaitTermination()
+        results.append([tuple(r) for r in state.read_latest(spark, f"{tmp_out}/out/result").collect()])
+    assert results == [[], [("Drama", 2, 4, "Ten", 5.0, "Ten", 1.0)]]
