@@ -20,7 +20,8 @@ MOST_REPEATED_PERCENT = 30
 #: Words in a row that count as repeated if the text has them twice.
 WINDOW = 8
 #: Per measure: how far outside the usual range is allowed at least, where the range is narrow.
-SLACK = {"word_length": 1.5, "symbol_share": 0.02, "upper_share": 0.1, "dup_line_share": 0.35}
+SLACK = {"word_length": 1.5, "symbol_share": 0.02, "upper_share": 0.1, "dup_line_share": 0.35,
+         "echo_share": 0.1}
 #: Allowed distance from the quartiles, in quartile ranges.
 REACH = 4.0
 #: A source with fewer texts of a language takes the range of the whole language.
@@ -37,6 +38,7 @@ def text_measures(df: DataFrame, text: Column) -> DataFrame:
     filled = F.filter(F.split(body, "\n", -1), lambda line: F.rlike(line, F.lit(WORD_CHAR)))
     return (df.withColumn("words", words(text)).withColumn("lines", filled)
             .withColumn("n_words", F.size("words").cast("long"))
+            .withColumn("n_echoes", F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("long"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
             .withColumn("n_symbols", F.length(F.regexp_replace(body, SYMBOLS, "")).cast("long"))
             .withColumn("n_upper", F.regexp_count(body, F.lit(r"\p{Lu}")).cast("long"))
@@ -86,21 +88,23 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", source:
     Counts: ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` (lines
     that repeat an earlier one; blank lines don't count) and ``n_repeat_words`` (words in 8-word windows
     that the text has more than once).  A null or empty text has zeros and fails.  Null languages
-    and sources are groups of their own.
+    and sources are groups of their own.  Length of words, and the shares of symbols, capitals, repeated
+    lines and words that repeat the one before them must lie in the usual range of the group.
     """
     group = F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))
     measured = repeated_words(text_measures(packed(df, text=F.col(text), group=group), F.col("text")))
     measured = written(measured.select("row", "group", "n_words", "word_chars", "n_symbols", "n_upper",
-                                       "n_lines", "n_dup_lines", "n_repeat_words"), "quality-measures")
+                                       "n_echoes", "n_lines", "n_dup_lines", "n_repeat_words"), "quality-measures")
     measured = (measured.withColumn("word_length", _ratio("word_chars", "n_words"))
                 .withColumn("symbol_share", _ratio("n_symbols", "word_chars"))
                 .withColumn("upper_share", _ratio("n_upper", "word_chars"))
+                .withColumn("echo_share", _ratio("n_echoes", "n_words"))
                 .withColumn("dup_line_share", _ratio("n_dup_lines", "n_lines")))
     usual = F.lit(True)
     for measure in SLACK:
         usual &= F.col(measure).between(F.col(f"low_{measure}"), F.col(f"high_{measure}"))
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return unpacked(measured.join(usual_ranges(measured), "group"), **{c: c for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                              "n_repeat_words")},
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return unpacked(measured.join(usual_ranges(measured), "group"), **{c: c for c in counts},
                     base_failed=failed, kept=~failed & usual)
