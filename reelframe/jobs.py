@@ -2,7 +2,7 @@
 
 ``folder`` holds the tables as ``movies.parquet``, ``genres.parquet``, ``ratings.parquet`` and
 ``landing_lines.parquet``; each table is read by column position with its declared schema.  Every
-function returns a lazy DataFrame over the whole tables.
+function returns a DataFrame over the whole tables; some first write intermediate or result tables.
 """
 
 from __future__ import annotations

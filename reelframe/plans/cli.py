@@ -6,7 +6,8 @@ Usage::
 
 Each input is headerless CSV (``.csv``) or Parquet, read by column position with its declared
 schema.  Each analysis result is written to its own folder under the output folder, and a run
-fails before any work if one of those folders already exists.
+fails before any work if one of those folders already exists.  Intermediate tables go to
+``spark.checkpoint.dir``, or to ``_intermediate`` under the output folder where that is not set.
 """
 
 from __future__ import annotations
@@ -78,6 +79,9 @@ def main(argv: list[str] | None = None) -> int:
         print(USAGE, file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("reelframe").getOrCreate()
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        # The results' storage is one that all machines share.
+        spark.sparkContext.setCheckpointDir(f"{args[3].rstrip('/')}/_intermediate")
     try:
         run_all_analyses(spark, *args).show(truncate=False)
     finally:
