@@ -1,7 +1,7 @@
 """Table-folder entry points: one function per query, taking ``(spark, folder)``.
 
-``folder`` holds the tables as ``movies.parquet``, ``genres.parquet``, ``ratings.parquet`` and
-``landing_lines.parquet``; each table is read by column position with its declared schema.  Every
+``folder`` holds the tables as ``movies.parquet``, ``genres.parquet``, ``ratings.parquet``,
+``landing_lines.parquet`` and ``rating_arrivals.parquet``; each table is read by column position with its declared schema.  Every
 function returns a DataFrame over the whole tables; some first write intermediate or result tables.
 """
 
@@ -169,6 +169,18 @@ def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.user_activity_span(_r(spark, folder))
 
 
+def user_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.user_cohort_retention(_r(spark, folder))
+
+
+def movie_mean_before_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.movie_mean_before_rating(_r(spark, folder))
+
+
+def ratings_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.ratings_arrival_order(table(spark, folder, "rating_arrivals"))
+
+
 def late_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     scan = ratings.with_arrival_position(spark.read.parquet(f"{folder.rstrip('/')}/ratings.parquet"))
     typed = project_positional(scan, "ratings", keep=["arrival_file", "arrival_row"])
@@ -241,6 +253,10 @@ def genre_popularity_rating_correlation(spark: SparkSession, folder: str) -> Dat
                                                       _r(spark, folder))
 
 
+def standardize_genre_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.standardize_genre_labels(_g(spark, folder))
+
+
 def approx_distinct_raters_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return genres.approx_distinct_raters_per_genre(_g(spark, folder), _r(spark, folder))
 
@@ -274,6 +290,11 @@ def upsert_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refresh_movie_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.refresh_movie_mart(_m(spark, folder), _g(spark, folder), _r(spark, folder),
+                                      _l(spark, folder), work_folder(spark, "movie_mart"))
+
+
 def _convert(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     out = work_folder(spark, f"convert_{feed}_lines")
     return landing.convert_feed_lines(_l(spark, folder), feed, f"{out}/accepted",
@@ -308,3 +329,7 @@ def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_movies_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return models.recommend_movies_per_user(_m(spark, folder), _r(spark, folder))
+
+
+def recommendation_holdout_hits(spark: SparkSession, folder: str) -> DataFrame:
+    return models.recommendation_holdout_hits(_r(spark, folder))

@@ -37,12 +37,12 @@ def top_profit_by_year(movies: DataFrame, min_year: int = 2000, ties: str = "all
     """Most profitable movie(s) of each release year from ``min_year`` on, ordered by year.
 
     Profit is the percentage return on cost.  A loss-only year reports its smallest loss.  With
-    ``ties="all"`` every movie at the year's maximum is kept; repeated rows, also of different movies
-    with one title, appear once.
+    ``ties="all"`` every movie at the year's maximum is kept.  A repeated movie appears once; different
+    movies with one title and profit have a row each.
     """
     winners = top_per_group(profitable_since(movies, min_year), ["year"], [F.desc("profit_pct")],
                             ties, id_col="movie_id")
-    return winners.select("year", "title", "profit_pct").distinct().orderBy("year")
+    return winners.distinct().select("year", "title", "profit_pct").orderBy("year")
 
 
 TOP_PROFIT_BY_YEAR_SQL = f"""
@@ -50,7 +50,7 @@ WITH p AS (
   SELECT DISTINCT movie_id, title, {RELEASE_YEAR_SQL} AS year,
          (revenue - cost) / CAST(cost AS DOUBLE) * 100 AS profit_pct
   FROM movies WHERE cost > 0 AND revenue > 0)
-SELECT DISTINCT year, title, profit_pct FROM (
+SELECT year, title, profit_pct FROM (
   SELECT * FROM p WHERE year >= 2000
   QUALIFY rank() OVER (PARTITION BY year ORDER BY profit_pct DESC) = 1)
 ORDER BY year

@@ -7,7 +7,9 @@ level, where aggregation is combined on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import exact_mean, release_year
@@ -302,3 +304,34 @@ def approx_most_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.desc("estimated_ratings"), F.asc("movie_id")).limit(k)
     w = Window.orderBy(F.desc("estimated_ratings"), F.asc("movie_id"))
     return top.select(F.row_number().over(w).alias("rank"), "movie_id", "estimated_ratings")
+
+
+def standardize_genre_labels(genres: DataFrame, synonyms: dict[str, str] | None = None) -> DataFrame:
+    """The genre bridge with one spelling per genre and one row per movie and genre.
+
+    White space around a genre is dropped and each run inside becomes one space.  ``synonyms`` (by
+    default Sci-Fi for Science Fiction) are matched in any case.  Texts that differ only in the case of A to
+    Z are one genre, spelled as most rows spell it, then as the first in code-point order.  Null and blank
+    genres are dropped.  Only counts per spelling decide, so no task holds a whole genre.
+    """
+    def folded(text: Column) -> Column:
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+    text = F.trim(F.regexp_replace("genre", r"[\x20\x09-\x0D]+", " "))
+    for other, name in (synonyms or {"Sci-Fi": "Science Fiction"}).items():
+        text = F.when(folded(text) == folded(F.lit(other)), F.lit(name)).otherwise(text)
+    tags = genres.select("movie_id", text.alias("text")).where("text <> ''").withColumn("label", folded(F.col("text")))
+    spelling = F.min(F.struct((-F.col("rows")).alias("order"), "text"))["text"]
+    spellings = (tags.groupBy("label", "text").agg(F.count(F.lit(1)).alias("rows"))
+                 .groupBy("label").agg(spelling.alias("genre")))
+    return tags.select("movie_id", "label").distinct().join(spellings, "label").select("movie_id", "genre")
+
+
+STANDARDIZE_GENRE_LABELS_SQL = r"""
+WITH t AS (SELECT movie_id, trim(regexp_replace(genre, '[\x20\x09-\x0D]+', ' ', 'g'), ' ') AS text FROM genres),
+u AS (SELECT movie_id, CASE WHEN text ILIKE 'sci-fi' THEN 'Science Fiction' ELSE text END AS text FROM t WHERE text <> ''),
+l AS (SELECT *, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS label FROM u),
+s AS (SELECT label, text AS genre FROM l GROUP BY label, text
+      QUALIFY row_number() OVER (PARTITION BY label ORDER BY count(*) DESC, text) = 1)
+SELECT DISTINCT movie_id, genre FROM l JOIN s USING (label)
+"""

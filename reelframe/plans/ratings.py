@@ -3,7 +3,7 @@ co-rating pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_day, utc_month
@@ -149,6 +149,101 @@ FROM ratings WHERE rated_at IS NOT NULL GROUP BY user_id
 """
 
 
+def user_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Of the users who began rating in one UTC month, how many rate in each month from then on.
+
+    Ratings without a value or time are ignored.  A user's months fit in one row, so the ratings are
+    shuffled once, already reduced; what follows has one row per cohort and month.
+    """
+    months = (counted_ratings(ratings).where(F.col("rated_at").isNotNull())
+              .groupBy("user_id").agg(F.collect_set(utc_month("rated_at")).alias("months")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Every user is active in the first month of the cohort.
+    users = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_users", users).withColumn(
+        "retention_pct", F.lit(100.0) * F.col("active_users") / F.col("cohort_users"))
+
+
+USER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', rated_at)) AS month
+           FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
+n AS (SELECT cohort, count(*) AS users FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS active_users, any_value(users) AS cohort_users, 100.0 * count(*) / any_value(users) AS retention_pct
+FROM a JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY cohort, month
+"""
+
+
+def movie_mean_before_rating(ratings: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Every rating with the number and mean of its movie's ratings given strictly earlier.
+
+    Ratings without a value or time are left out.  The running sums of a movie are taken over blocks
+    of time first and then inside each block, so a movie with a large part of all ratings is spread
+    over many tasks.
+    """
+    r = (counted_ratings(ratings).where(F.col("rated_at").isNotNull())
+         .select("user_id", "movie_id", "rated_at", "rating",
+                 F.floor(F.unix_seconds("rated_at") / F.lit(block_seconds)).alias("block")))
+    sums = r.groupBy("movie_id", "block").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    earlier = Window.partitionBy("movie_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("movie_id", "block", F.sum("n").over(earlier).alias("n"), F.sum("s").over(earlier).alias("s"))
+    within = (Window.partitionBy("movie_id", "block").orderBy(F.unix_micros("rated_at"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+
+    def both(of_blocks: str, of_rows: Column) -> Column:
+        return F.coalesce(F.col(of_blocks), F.lit(0)) + F.coalesce(of_rows.over(within), F.lit(0))
+
+    return (r.join(before, ["movie_id", "block"])
+            .withColumn("prior_ratings", both("n", F.count(F.lit(1)))).withColumn("total", both("s", F.sum("rating")))
+            .select("user_id", "movie_id", "rated_at", "rating", "prior_ratings",
+                    F.try_divide("total", "prior_ratings").alias("prior_mean")))
+
+
+MOVIE_MEAN_BEFORE_RATING_SQL = """
+SELECT user_id, movie_id, timezone('UTC', rated_at) AS rated_at, rating, count(*) OVER earlier AS prior_ratings,
+       avg(rating) OVER earlier AS prior_mean
+FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL
+WINDOW earlier AS (PARTITION BY movie_id ORDER BY epoch_us(rated_at)
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def ratings_arrival_order(arrivals: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Received ratings with their ``position`` in the order of ``arrival_seq``, the latest rating time
+    received before (``latest_before``) and by how many microseconds they lag behind it (``lag_us``).
+
+    Rows are cut into blocks of ``block`` sequence numbers.  Counts and latest times of the blocks
+    before, one row per block, are added to those inside each block, so no task sees the whole table.
+    """
+    rows = arrivals.withColumn("block", F.floor(F.col("arrival_seq") / F.lit(block)))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("block").agg(F.count(F.lit(1)).alias("rows"), F.max("rated_at").alias("latest"))
+    before = blocks.select("block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
+                           F.max("latest").over(earlier).alias("time_before"))
+    within = Window.partitionBy("block").orderBy("arrival_seq")
+    latest = F.max("rated_at").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    lag = F.unix_micros("latest_before") - F.unix_micros("rated_at")
+    return (rows.join(before, "block")
+            .withColumn("position", F.col("rows_before") + F.row_number().over(within))
+            .withColumn("latest_before", F.greatest("time_before", latest))
+            .select("arrival_seq", "position", "user_id", "movie_id", "rating", "rated_at", "latest_before",
+                    F.when(F.col("rated_at").isNotNull(), F.greatest(lag, F.lit(0))).alias("lag_us")))
+
+
+RATINGS_ARRIVAL_ORDER_SQL = """
+SELECT arrival_seq, row_number() OVER (ORDER BY arrival_seq) AS position, user_id, movie_id, rating,
+       timezone('UTC', rated_at) AS rated_at, timezone('UTC', max(rated_at) OVER earlier) AS latest_before,
+       CASE WHEN rated_at IS NOT NULL
+            THEN greatest(coalesce(epoch_us(max(rated_at) OVER earlier) - epoch_us(rated_at), 0), 0) END AS lag_us
+FROM rating_arrivals
+WINDOW earlier AS (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
 def with_arrival_position(ratings_scan: DataFrame) -> DataFrame:
     """Attach the delivery position of each row: its file and its row index within the file.
 

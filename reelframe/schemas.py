@@ -38,11 +38,17 @@ LANDING_LINES = T.StructType([
     T.StructField("received_at", T.TimestampType(), False),
 ])
 
+RATING_ARRIVALS = T.StructType([
+    T.StructField("arrival_seq", T.LongType(), False),
+    *RATINGS.fields,
+])
+
 TABLES = {
     "movies": MOVIES,
     "genres": GENRES,
     "ratings": RATINGS,
     "landing_lines": LANDING_LINES,
+    "rating_arrivals": RATING_ARRIVALS,
 }
 
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]

@@ -34,7 +34,7 @@ def duck(data_dir):
     def make(folder):
         con = duckdb.connect()
         con.sql("SET TimeZone='UTC'")
-        for t in ("movies", "genres", "ratings", "landing_lines"):
+        for t in ("movies", "genres", "ratings", "landing_lines", "rating_arrivals"):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
         return con
     return make

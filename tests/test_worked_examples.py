@@ -1,10 +1,13 @@
 """Results worked out by hand on small made-up tables with repeats, nulls and unknown ids."""
 
+import datetime as dt
 import glob
+from collections import Counter, defaultdict
 
 import pytest
 
-from reelframe.plans import catalogue, genres
+from reelframe import jobs
+from reelframe.plans import catalogue, genres, landing, models, ratings
 from reelframe.sources.sinks import write_result
 
 MOVIES = ("movie_id long, title string, summary string, release_date string, runtime string, cost long, "
@@ -54,3 +57,70 @@ def test_sorted_listing_keeps_its_order_in_files(spark, small, tmp_out):
              for line in open(name, encoding="utf-8").read().splitlines()[1:]]
     titles = [r["title"] for r in listing.collect()]
     assert len(lines) == len(titles) and all(t in line for t, line in zip(titles, lines))
+
+
+def test_one_spelling_per_genre(spark):
+    tags = [(1, " Drama"), (1, "drama"), (2, "drama\t"), (3, "Drama"), (3, "SCI-FI"), (4, "science \n fiction"),
+            (5, " "), (5, None), (6, "Zoo"), (7, "ZOO"), (8, "Ärzte"), (9, "ärzte")]
+    once = genres.standardize_genre_labels(spark.createDataFrame(tags, "movie_id long, genre string"))
+    # Drama and drama have two rows each, so the first in code-point order wins, as with ZOO.
+    want = [(1, "Drama"), (2, "Drama"), (3, "Drama"), (3, "Science Fiction"), (4, "Science Fiction"), (6, "ZOO"), (7, "ZOO"),
+            (8, "Ärzte"), (9, "ärzte")]
+    assert rows(once) == want and rows(genres.standardize_genre_labels(once)) == want
+
+
+def test_means_before_a_rating_at_block_edges(spark):
+    at = [dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s) for s in (-1, 0, 0, 1, 7200)]
+    data = [(1, 5, float(i), t) for i, t in enumerate(at)] + [(2, 6, 3.0, at[0]), (2, 5, None, at[0]), (2, 5, 9.0, None)]
+    table = spark.createDataFrame(data, "user_id long, movie_id long, rating double, rated_at timestamp")
+    got = sorted((r["movie_id"], r["rating"], r["prior_ratings"], r["prior_mean"])
+                 for r in ratings.movie_mean_before_rating(table).collect())
+    assert got == [(5, 0.0, 0, None), (5, 1.0, 1, 0.0), (5, 2.0, 1, 0.0), (5, 3.0, 3, 1.0), (5, 4.0, 4, 1.5), (6, 3.0, 0, None)]
+
+
+def test_arrival_order_does_not_depend_on_blocks(spark, data_dir):
+    arrivals = jobs.table(spark, f"{data_dir}/odd", "rating_arrivals")
+    assert sorted(map(str, ratings.ratings_arrival_order(arrivals, 7).collect())) == sorted(
+        map(str, ratings.ratings_arrival_order(arrivals).collect()))
+
+
+def test_movie_mart_merges_each_line_once(spark, small, tmp_out):
+    """Feed lines made up for the test; the second delivery of each file changes nothing."""
+    movies, tags, rated = small
+    lines = {"movies": ['2,"Two, new",s,2002-01-01,90,100,300,1.5', "5,Five,,,,,,", "broken"],
+             "genres": ["5,Drama", "2,Comedy", "x,Drama"], "ratings": ["7,5,4,1600000000", "8,5,2", "8,1,", "8"], "other": ["1"]}
+    when = dt.datetime(2024, 1, 1)
+    data = [(100 * again + 10 * f + n, feed, feed + ".csv", n, line, when) for again in (0, 1)
+            for f, (feed, own) in enumerate(lines.items()) for n, line in enumerate(own)]
+    feed = spark.createDataFrame(data, "line_id long, feed string, file_name string, line_no int, line string, received_at timestamp")
+    rated = rated.selectExpr("*", "cast(null as timestamp) as rated_at")
+    mart = landing.refresh_movie_mart(movies, tags, rated, feed, f"{tmp_out}/mart")
+    assert rows(mart.withColumn("genres", mart["genres"].cast("string"))) == [
+        (1, "One", 2001, 50.0, "[Drama]", 1, 4.0), (2, "Two, new", 2002, 200.0, "[Comedy, Drama]", 2, 1.5),
+        (3, "three", None, 100.0, "[Comedy]", 1, 5.0), (4, " Four", None, None, "[]", 1, 5.0),
+        (5, "Five", None, None, "[Drama]", 2, 3.0)]
+    assert spark.read.parquet(f"{tmp_out}/mart/quarantine").count() == 3
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_holdout_hits_equal_plain_lists(spark, data_dir, scale):
+    table = jobs.table(spark, f"{data_dir}/{scale}", "ratings")
+    good = [r for r in table.collect() if r["rating"] is not None and r["rated_at"] is not None]
+    last = {}
+    for r in good:
+        key = (-r["rated_at"].timestamp(), r["movie_id"])
+        last[r["user_id"]] = min(last.get(r["user_id"], key), key)
+    own = defaultdict(set)
+    for r in good:
+        if r["movie_id"] != last[r["user_id"]][1]:
+            own[r["user_id"]].add(r["movie_id"])
+    raters = Counter(m for movies in own.values() for m in movies)
+    order = sorted(raters, key=lambda m: (-raters[m], m))
+    hits = sum(last[u][1] in [m for m in order if m not in movies][:10] for u, movies in own.items())
+    got = models.recommendation_holdout_hits(table).first()
+    assert (got["users"], got["popular_hits"]) == (len(own), hits) and 0 <= got["model_hits"] <= len(own)
+
+
+def test_holdout_hits_without_ratings(spark):
+    none = spark.createDataFrame([], "user_id long, movie_id long, rating double, rated_at timestamp")
+    assert tuple(models.recommendation_holdout_hits(none).first()) == (0, 0, 0)
