@@ -83,14 +83,16 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """One current rating per (user, movie): the latest rated_at wins (null time is earliest),
     then the highest rating; with how many counted rows the pair had.
 
-    A single aggregation: ``max`` over the struct (rated_at, rating) orders exactly that way and
-    combines on the map side.
+    Reduced per time first and then per pair, each combined before its shuffle.  All values in between
+    are plain numbers, which hash aggregation can update; ``max`` over a struct would sort every
+    rating twice.
     """
-    latest = F.max(F.struct("rated_at", "rating"))
-    return (counted_ratings(ratings).groupBy("user_id", "movie_id")
-            .agg(latest.alias("_l"), F.count(F.lit(1)).alias("times_rated"))
-            .select("user_id", "movie_id", F.col("_l.rating").alias("rating"),
-                    F.col("_l.rated_at").alias("rated_at"), "times_rated"))
+    per_time = (counted_ratings(ratings).groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.max("rating").alias("best"), F.count(F.lit(1)).alias("n")))
+    untimed = F.max(F.when(F.col("rated_at").isNull(), F.col("best")))
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.coalesce(F.max_by("best", "rated_at"), untimed).alias("rating"),
+        F.max("rated_at").alias("rated_at"), F.sum("n").alias("times_rated"))
 
 
 LATEST_RATING_PER_USER_MOVIE_SQL = """

@@ -55,6 +55,6 @@ def test_extreme_values(spark):
     assert {r[0]: r[1] for r in means.groupBy("g").agg(exact_mean("v")).collect()} == {1: 1e30, 2: 0.2}
 
 
-def test_identical_remakes_give_one_row(spark):
-    rows = [(i, "Same", None, "2001-01-01", None, 10, 30, None) for i in (1, 2)]
-    assert top_profit_by_year(spark.createDataFrame(rows, MOVIES)).count() == 1
+def test_remakes_have_a_row_each_and_repeated_movies_one(spark):
+    rows = [(i, "Same", None, "2001-01-01", None, 10, 30, None) for i in (1, 2, 2)]
+    assert [tuple(r) for r in top_profit_by_year(spark.createDataFrame(rows, MOVIES)).collect()] == [(2001, "Same", 200.0)] * 2
