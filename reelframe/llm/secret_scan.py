@@ -39,8 +39,12 @@ NAME_WEIGHTS = {
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: A literal is a secret if the score of its name and its own look add up to this.
 LEAST_SCORE = 5
-#: Literals that stand for a value given elsewhere.
-PLACEHOLDER = re.compile(r"(?i)\$|<.*>|%|\{\{|^(none|null|true|false|changeme|example|x+|\*+|your.*)$")
+#: Literals that as a whole stand for a value given elsewhere: references such as ${NAME}, $(command), {{name}},
+#: <name>, %(name)s and %s, also several in a row, then $NAME or $object->name, %NAME%, and stock words.  A variable
+#: in mixed case has no digits here, so that passwords which start with $ are not taken for one.
+PLACEHOLDER = re.compile(r"""(?:[:/@._-]*(?:\$\{[^{}]*\}|\$\([^()]*\)|\{\{[^{}]*\}\}|<[^<>]*>|%(?:\(\w+\))?[sd]))+"""
+                         r"""|\$(?:[A-Z_][A-Z0-9_]*|[A-Za-z_]+)(?:->\w+)*|%\w+%"""
+                         r"""|(?i:none|null|true|false|changeme|example|x+|\*+|your.*)""", re.ASCII)
 
 
 def name_score(name: str) -> int:
@@ -50,7 +54,7 @@ def name_score(name: str) -> int:
 
 def literal_score(literal: str) -> int:
     """How much a literal looks like a secret, 0 to 3: a single word of some length and variety."""
-    if len(literal) < 8 or PLACEHOLDER.search(literal) or re.search(r"\s", literal):
+    if len(literal) < 8 or PLACEHOLDER.fullmatch(literal) or re.search(r"\s", literal):
         return 0
     counts = Counter(literal)
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
