@@ -1,9 +1,9 @@
 """Secrets in texts: fixed token formats, and literals assigned to names that call for a secret.
 
 The second kind reads source and configuration syntax (``name = "literal"``, ``name: literal``,
-``"name": "literal"``, ``export NAME=literal``) as pairs of a name and a literal, follows constants
-(``a = "..."`` and then ``password = a``), and scores every literal by the most sensitive name that
-it reaches.
+``"name": "literal"``, ``export NAME=literal``, ``name: type = "literal"``, ``table["name"] = "literal"``)
+as pairs of a name and a literal, also inside other values, follows constants (``a = "..."`` and then
+``password = a``), and scores every literal by the most sensitive name that it reaches.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ ASSIGN_CHARS = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: One assignment: a name (possibly quoted, with dots or dashes), then a quoted literal or a word.
-PAIR = re.compile(r"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]*+)\1[ \t]*+(?::=|=>|[:=](?![:=/]))[ \t]*+"""
-                  r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;(){}\[\]]+))""", re.ASCII)
+#: A type between a name and its literal: a word with parameters, or several such with bars between them.
+TYPE = r"""&?(?:'\w+[ ])?[A-Za-z_][\w.]*+(?:\[[^\n=]{0,80}?\]|<[^\n=]{0,80}?>)*(?:[ ]?\|[ ]?[A-Za-z_][\w.]*+(?:\[[^\]\n=]{0,80}\])?)*"""
+#: One assignment: a name (possibly quoted, with dots or dashes, or in a subscript), a type if there is one, then a
+#: quoted literal or a word.  Only the name is consumed, so that pairs inside a value are found as well.
+PAIR = re.compile(r"""(?<![\w.-])(["']?)(?P<name>[A-Za-z_][\w.-]*+)\1(?=(?:\[\w*\]|[ \t]*+\]|[?!])?+[ \t]*+"""
+                  r"""(?::[ \t]*+(?P<type>""" + TYPE + r""")(?:[ \t]++=|=(?=[ \t]*+["']))(?![=>])|=>|:=|=(?![=>])|:(?![:=/]))[ \t]*+"""
+                  r"""(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<word>[^\s"',;(){}\[\]]+)))""", re.ASCII)
 #: Parts of a name, and how strongly they call for a secret.
 NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3,
@@ -65,15 +69,20 @@ def literal_score(literal: str) -> int:
 def assigned_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans of the literals whose own name, or a name that takes their value, calls for a secret."""
     literals: dict[str, tuple[str, int, int]] = {}
+    types: set[str] = set()
     found: dict[tuple[int, int], int] = {}
     for m in PAIR.finditer(text):
-        name, group = m[2], m.lastindex
+        name, group = m["name"], m.lastgroup
         value = m[group]
-        if group == 5 and value in literals:
+        if m["type"]:
+            types.update(re.findall(r"\w+", m["type"]))
+        if group == "word" and value in literals:
             value, start, end = literals[value]
         else:
             start, end = m.span(group)
-        literals[name] = value, start, end
+        # The name of a type is no constant, though it stands before a literal.
+        if name not in types:
+            literals[name] = value, start, end
         called, look = name_score(name), literal_score(value)
         if called and look:
             found[start, end] = max(found.get((start, end), 0), called + look)
@@ -106,7 +115,7 @@ def scan_secrets(df: DataFrame, text: str = "text") -> DataFrame:
 
     Kinds: ``assign`` (a telling word with a value of 12 or more characters), ``access`` (an access key
     id), ``hex`` (16 or more hex digits) and ``literal`` (a literal whose name calls for a secret).
-    Spans of different kinds may overlap.  Null and empty texts have none.
+    Spans may overlap.  Null and empty texts have none.
     """
     return unpacked(packed(df, spans=secret_spans(F.col(text))), spans="spans")
 
