@@ -81,23 +81,28 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_confiden
 
 
 def judge_urls(df: DataFrame, rules: dict[str, str], url: str = "url", default: str = "allow",
-               least_support: float = 0.005, least_confidence: float = 0.95) -> DataFrame:
+               least_support: float = 0.005, least_confidence: float = 0.95, label: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the given rule that fits best, else null) and ``verdict``.
 
-    URLs that a given rule fits have its verdict, and are also the labelled examples from which
-    further rules are mined.  These judge all other URLs: the most reliable rule that covers the
-    URL decides, then the one seen most often, and ``default`` where there is none.  Null URLs and
-    text without ``://`` have an empty host and path, and no tokens.
+    URLs that a given rule fits have its verdict.  ``label`` names a column with known verdicts of some
+    URLs: these hold where no given rule fits, and further rules are mined from them.  The mined rules judge
+    all other URLs: the most reliable rule that covers the URL decides, then the one seen most often, and
+    ``default`` where there is none.  Nothing is mined from the given rules, since the URLs that they
+    fit say nothing about others.  Null URLs and text without ``://`` have an empty host and path, and no tokens.
     """
     link = F.col(url)
-    rows = packed(df, host=url_host(link), path=url_path(link), tokens=url_tokens(link))
+    known = F.col(label) if label else F.lit(None).cast("string")
+    rows = packed(df, host=url_host(link), path=url_path(link), tokens=url_tokens(link), label=known)
     rows = rows.withColumn("rule", given_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    rows = written(rows.withColumn("label", F.element_at(verdicts, F.col("rule"))), "urls")
+    rows = rows.withColumn("given", F.coalesce(F.element_at(verdicts, F.col("rule")), "label"))
+    if not label:
+        return unpacked(rows, host="host", path="path", rule="rule", verdict=F.coalesce("given", F.lit(default)))
+    rows = written(rows, "urls")
     mined = written(mine_rules(rows.where("label is not null"), least_support, least_confidence), "url-rules")
-    open_sets = rows.where("label is null").select("tokens").distinct()
+    open_sets = rows.where("given is null").select("tokens").distinct()
     best = F.max(F.struct("confidence", "support", "verdict"))
     # Written first, so that the join below can split the rows of one very common set.
     judged = written(covered(open_sets, mined).groupBy("tokens").agg(best.alias("best")), "url-sets")
     return unpacked(rows.join(judged, "tokens", "left"), host="host", path="path", rule="rule",
-                    verdict=F.coalesce("label", F.when(F.col("rule").isNull(), F.col("best.verdict")), F.lit(default)))
+                    verdict=F.coalesce("given", "best.verdict", F.lit(default)))
