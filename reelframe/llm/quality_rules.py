@@ -2,7 +2,8 @@
 
 Fixed rules reject texts that are too short or repeat themselves.  For the other measures, KLL
 sketches per language and source give the usual range; a text outside of it by several times its
-width is rejected.  Sketches merge, so small sources take the range of their language.
+width is rejected.  Sketches merge, so small sources take the range of their language.  A source with
+much junk would widen its own range, so none allows more than the median source of its language.
 """
 
 from __future__ import annotations
@@ -79,7 +80,14 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(REACH * (high - low), F.lit(slack))
         limits += [(low - reach).alias(f"low_{measure}"), (high + reach).alias(f"high_{measure}")]
-    return written(both.select("group", *limits), "quality-ranges")
+    own_limits = written(both.select("group", "language", *limits), "quality-limits")
+    # The lower median of the highest values and the upper one of the lowest: of two sources, the stricter.
+    middle = own_limits.groupBy("language").agg(
+        *[(-F.percentile_approx(-F.col(f"low_{m}"), 0.5)).alias(f"mid_low_{m}") for m in SLACK],
+        *[F.percentile_approx(f"high_{m}", 0.5).alias(f"mid_high_{m}") for m in SLACK])
+    return written(own_limits.join(middle, "language").select(
+        "group", *[F.greatest(f"low_{m}", f"mid_low_{m}").alias(f"low_{m}") for m in SLACK],
+        *[F.least(f"high_{m}", f"mid_high_{m}").alias(f"high_{m}") for m in SLACK]), "quality-ranges")
 
 
 def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -89,7 +97,8 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", source:
     that repeat an earlier one; blank lines don't count) and ``n_repeat_words`` (words in 8-word windows
     that the text has more than once).  A null or empty text has zeros and fails.  Null languages
     and sources are groups of their own.  Length of words, and the shares of symbols, capitals, repeated
-    lines and words that repeat the one before them must lie in the usual range of the group.
+    lines and words that repeat the one before them must lie in the usual range of the group, and in that
+    of the median source of its language.
     """
     group = F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))
     measured = repeated_words(text_measures(packed(df, text=F.col(text), group=group), F.col("text")))
