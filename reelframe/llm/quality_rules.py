@@ -2,7 +2,7 @@
 
 Fixed rules reject texts that are too short or repeat themselves.  For the other measures, KLL
 sketches per language and source give the usual range; a text outside of it by several times its
-width is rejected.  Sketches merge, so small sources take the range of their language.  A source with
+width is rejected.  Sketches merge, so the fewer texts a source has, the more the range of its language counts.  A source with
 much junk would widen its own range, so none allows more than the median source of its language.
 """
 
@@ -25,8 +25,8 @@ SLACK = {"word_length": 1.5, "symbol_share": 0.02, "upper_share": 0.1, "dup_line
          "echo_share": 0.1}
 #: Allowed distance from the quartiles, in quartile ranges.
 REACH = 4.0
-#: A source with fewer texts of a language takes the range of the whole language.
-LEAST_TEXTS = 200
+#: With so many texts of a language, a source's own range counts as much as that of the whole language.
+EVEN_TEXTS = 200
 
 
 def _ratio(part: str, whole: str) -> Column:
@@ -74,12 +74,17 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     merged = own.groupBy(F.struct("group.lang").alias("language")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in SLACK])
     both = own.withColumn("language", F.struct("group.lang")).join(merged, "language")
+    own_part = F.col("texts") / (F.col("texts") + EVEN_TEXTS)
     limits = []
     for measure, slack in SLACK.items():
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(REACH * (high - low), F.lit(slack))
-        limits += [(low - reach).alias(f"low_{measure}"), (high + reach).alias(f"high_{measure}")]
+        lows, highs = [], []
+        for sketch in (measure, f"all_{measure}"):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            reach = F.greatest(REACH * (high - low), F.lit(slack))
+            lows.append(low - reach)
+            highs.append(high + reach)
+        limits += [(own_part * own + (1 - own_part) * whole).alias(f"{end}_{measure}")
+                   for end, (own, whole) in (("low", lows), ("high", highs))]
     own_limits = written(both.select("group", "language", *limits), "quality-limits")
     # The lower median of the highest values and the upper one of the lowest: of two sources, the stricter.
     middle = own_limits.groupBy("language").agg(
