@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.llm.common import packed, unpacked, word_count, words, written
+from reelframe.llm.common import packed, unpacked, word_count, written
 
 #: A source's keys fall into 2 ** RANGE_BITS ranges of about equal numbers of rows.
 RANGE_BITS = 12
@@ -99,14 +99,11 @@ def mix_sources(df: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
 
 def draw_mix(df: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
              epochs: int = 2, source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``df``, each as often as :func:`mix_sources` takes it.
+    """The mix itself: the rows of ``df``, each as often as :func:`mix_sources` takes it, with whole texts.
 
-    A copy that is taken in part keeps its first words, joined by single spaces.
+    The row at the cut is taken once more or not, whichever comes nearer to the budget of its source.
     """
-    whole = F.col("row").getField(text)
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    part = F.array_join(F.slice(words(whole), 1, left.cast("int")), " ")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    copies = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size"))).cast("int")
     drawn = (_mixed(df, weights, share, epochs, source, text, seed).where("taken > 0")
-             .withColumn("copy", F.explode(copies)))
-    return unpacked(drawn, **{text: F.when(left < F.col("size"), part).otherwise(whole)}).select(df.columns)
+             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))))
+    return unpacked(drawn).select(df.columns)
