@@ -130,46 +130,56 @@ def load_tables(spark: SparkSession, folder: str, names=("movies", "genres", "ra
     return {n: read_table(spark, f"{folder.rstrip('/')}/{n}.{fmt}", n, fmt) for n in names}
 
 
+#: What a quoted field holds between its quotes: text, and doubled quotes.  Possessive, so that long fields
+#: need no backtracking.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+#: A line whose last field opens a quote that nothing ends.
+_UNCLOSED = f'(?s)^(?:(?:"{_INSIDE}"[^,]*+|[^",][^,]*+)?+,)*+"{_INSIDE}\\z'
+
+
 def read_lines(spark: SparkSession, path: str | list[str], table: str | T.StructType,
                quoted: bool = True, strict: bool = False) -> DataFrame:
     """Turn raw text lines into a typed table.
 
-    ``quoted`` lines are split by RFC 4180 rules (``from_csv``); plain lines at every comma.  Both
-    run as native expressions on the executors.  Empty lines are skipped.
+    Lines are split by :func:`line_fields`; missing and empty fields are null, and empty lines are
+    skipped.
     """
     schema = _schema_of(table)
     lines = spark.read.text(path).where(F.length("value") > 0)
     n = len(schema.fields)
-    if quoted:
-        as_text = ", ".join(f"_c{i} STRING" for i in range(n))
-        rec = F.from_csv("value", as_text, {"quote": '"', "escape": '"'})
-        fields = lines.select(*[rec.getField(f"_c{i}").alias(f"_c{i}") for i in range(n)])
-    else:
-        parts = F.split("value", ",", -1)
-        fields = lines.select(*[F.try_element_at(parts, F.lit(i + 1)).alias(f"_c{i}") for i in range(n)])
+    fields = lines.select(line_fields(F.col("value"), quoted, n).alias("fields"))
+    field = [F.try_element_at("fields", F.lit(i + 1)) for i in range(n)]
+    fields = fields.select(*[F.when(f != "", f).alias(f"_c{i}") for i, f in enumerate(field)])
     return project_positional(fields, schema, strict)
 
 
-def line_fields(line: Column, quoted: bool) -> Column:
-    """All fields of a raw line, in order, as text; empty fields are empty strings.
+def line_fields(line: Column, quoted: bool, most: int | None = None) -> Column:
+    """The fields of a raw line, in order, as text, ``most`` of them at most; empty fields are empty strings.
 
     With ``quoted``, a double quote opens a quoted field as its first character only.  Inside, commas
     are text and doubled quotes stand for one; text after the closing quote is appended, and a field
     that is not closed runs to the end of the line.  Otherwise every comma splits.
     """
     if not quoted:
-        return F.split(line, ",", -1)
-    inside = r'[^"]*+(?:""[^"]*+)*+'
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f'(?s),("{inside}(?:"[^,]*+)?|[^,]*+)'), F.lit(1))
+        fields = F.split(line, ",", -1)
+        return F.slice(fields, 1, most) if most else fields
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f'(?s),("{_INSIDE}(?:"[^,]*+)?|[^,]*+)'), F.lit(1))
+    if most:
+        fields = F.slice(fields, 1, most)
 
     def text(field: Column) -> Column:
-        body = F.replace(F.regexp_extract(field, f'^"({inside})', 1), F.lit('""'), F.lit('"'))
-        rest = F.regexp_extract(field, f'(?s)^"{inside}"(.*)', 1)
+        body = F.replace(F.regexp_extract(field, f'^"({_INSIDE})', 1), F.lit('""'), F.lit('"'))
+        rest = F.regexp_extract(field, f'(?s)^"{_INSIDE}"(.*)', 1)
         return F.when(field.startswith('"'), F.concat(body, rest)).otherwise(field)
 
     return F.transform(fields, text)
 
 
+def has_unclosed_quote(line: Column) -> Column:
+    """Whether the last field of a line, split with quotes, is never closed."""
+    return F.rlike(line, F.lit(_UNCLOSED))
+
+
 def read_line_fields(spark: SparkSession, path: str, quoted_feeds: tuple[str, ...] = ("movies",)) -> DataFrame:
     """``feed`` and ``fields`` (see :func:`line_fields`) of every line of text files, empty ones too.
 

@@ -45,12 +45,24 @@ def brute_genre(line):
     return (as_int(f[0].strip(" ")), f[1])
 
 
+def ends_in_quotes(line):
+    """Whether the last field opens a quote as its first character and never closes it."""
+    state = "start"
+    for c in line:
+        if state == "quoted":
+            state = "closed" if c == '"' else "quoted"
+        elif state == "closed" and c == '"':
+            state = "quoted"
+        elif c == ",":
+            state = "start"
+        else:
+            state = "quoted" if state == "start" and c == '"' else "plain"
+    return state == "quoted"
+
+
 def brute_movie(line):
-    try:
-        f = next(csv.reader([line], strict=True), [])
-    except csv.Error:  # a quoted field that does not end, or goes on after its end
-        return None
-    if len(f) < 8 or as_int(f[0].strip(" ")) is None:
+    f = next(csv.reader([line]), [])
+    if ends_in_quotes(line) or len(f) < 8 or as_int(f[0].strip(" ")) is None:
         return None
     text = [v if v != "" else None for v in f[1:5]]
     return (as_int(f[0].strip(" ")), *text, as_int(f[5].strip(" ")), as_int(f[6].strip(" ")),
@@ -63,12 +75,14 @@ LINES = {
                 "7,8,x,9", "9,10,,", "11,12,2.0", "a,1,1.0,1", "13,14,1.0,12.5,extra",
                 "99999999999999999999,1,1,1", "17,18,1.0,1700000000000000", " 15 , 16 ,0.5,17"],
     "genres": ["1,Drama", "movie_id,genre", "", "2,", "3", '4,"Science, Fiction"', " 5 ,Drama ",
-               "id6,drama", '7,"Dra""ma"', "8,Comedy,extra"],
+               "id6,drama", '7,"Dra""ma"', "8,Comedy,extra", '""0,0', '3,"Drama"x', '4,"open, end',
+               "9,Wide" + ",x" * 30_000],
     "movies": ['1,"A, B","s ""q""",2000-01-01,90,100,200,1.5',
                "2,T,S,2001-01-01,80,n/a,1.50e+08,x", "3,T,S,2001,80,1,2", "", '4,"open,S,d,r,1,2,3',
                "id,title,summary,release_date,runtime,cost,revenue,popularity",
                "5,T,,,,,,", "6,T,S,D,R,1,2,3,extra", '0,,,0",",,,,', '7,7" Single,S,D,R,1,2,3',
-               '8,7" and 12" Mix,S,D,R,1,2,3', '9,"T"x,S,D,R,1,2,3'],
+               '8,7" and 12" Mix,S,D,R,1,2,3', '9,"T"x,S,D,R,1,2,3', '10,"T""",S,D,R,1,2,3,"',
+               "11,Wide,S,D,R,1,2,3" + ",x" * 30_000, '12,"T",S,D,R,1,2,3' + ',"x,"' * 30_000],
 }
 
 
