@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.byte_bpe import decode_ids, encode_texts
 from reelframe.llm.mixing import mix_sources
+from reelframe.llm.piece_bpe import decode_pieces, encode_pieces, load_model
 from reelframe.llm.quality_model import score_texts, train_quality_model
 from reelframe.llm.quality_rules import judge_quality
 from reelframe.llm.secret_scan import scan_secrets
@@ -23,6 +24,7 @@ from reelframe.llm.vector_topk import top_matches
 
 SHARDS = 40
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Rules by host and start of the path.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -31,9 +33,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer's file, in ``folder`` or the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file(folder: str | None = None) -> str:
-    """Path of the token ranks, in ``folder`` or the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    """Path of the token ranks."""
+    return tokenizer_file(RANK_FILE, folder)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +105,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
+    model = load_model(tokenizer_file(PIECE_MODEL))
+    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of 150 % of the corpus takes of every document."""
     return mix_sources(_table(spark, folder, "documents")).select(
