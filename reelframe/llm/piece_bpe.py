@@ -15,19 +15,17 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from reelframe.llm.common import written
+from reelframe.llm.text_blocks import coded, text_blocks
 
 #: Stands for a space; a text may hold it as well, to the same effect.
 MARK = "▁"
 WORD = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
-#: Characters of text in a block, unless a single text has more.
-BLOCK_CHARS = 4_000_000
 #: Ids that are decoded at once.
 PART_IDS = 1 << 20
 
@@ -65,22 +63,14 @@ def segment(words: pd.Series, processor: SentencePieceProcessor) -> pd.Series:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows and texts in blocks: ``rows``, ``words`` (distinct), and ``places`` of each text's words there."""
-    for batch in batches:
-        lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy().astype(np.int64)
-        at = 0
-        while at < batch.num_rows:
-            many = max(1, int(np.searchsorted(lengths[at:].cumsum(), BLOCK_CHARS, "right")))
-            part = batch.slice(at, many)
-            texts = [marked_words(t) for t in part["text"].to_pylist()]
-            ends = pa.array(np.cumsum([0, *map(len, texts)]), pa.int32())
-            coded = pa.array([w for t in texts for w in t], pa.string()).dictionary_encode()
-            whole = pa.array([0, many], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(whole, part["row"]),
-                 pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary),
-                 pa.ListArray.from_arrays(whole, pa.ListArray.from_arrays(ends, coded.indices))],
-                ["rows", "words", "places"])
-            at += many
+    for part in text_blocks(batches):
+        words, codes, ends = coded([marked_words(t) for t in part["text"].to_pylist()], pa.string())
+        whole = pa.array([0, part.num_rows], pa.int32())
+        places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes))
+        yield pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(whole, part["row"]),
+             pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+             pa.ListArray.from_arrays(whole, places)], ["rows", "words", "places"])
 
 
 def encode_pieces(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:

@@ -4,10 +4,12 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from reelframe.llm import piece_bpe, queries
+from reelframe.llm.text_blocks import text_blocks
 
 TEXTS = ["The quick brown fox", "  two  leading spaces", "ends with one ", "ends with more   ", " ", "   ", "", None,
          "a▁b ▁c▁▁ d", "tabs\tand\nbreaks \n\n x", "漢字 🙂 é́ ﬁ \x00 \x01", "<s> </s> <unk> <0x0A>", "word " * 3000, "x" * 5000,
@@ -35,12 +37,11 @@ def test_ids_equal_the_library_and_decode(spark, model):
     assert piece_bpe.encode_pieces(df.limit(0), model).count() == 0
 
 
-def test_blocks_are_cut_by_characters(model, monkeypatch):
-    import pyarrow as pa
-    monkeypatch.setattr(piece_bpe, "BLOCK_CHARS", 20)
+def test_blocks_are_cut_by_characters():
     batch = pa.RecordBatch.from_pydict({"row": [{"c": i} for i in range(len(TEXTS))], "text": TEXTS})
-    blocks = list(piece_bpe._blocks([batch]))
-    assert len(blocks) > 5
+    parts = list(text_blocks([batch], most=20))
+    assert len(parts) > 5 and all(len(p) == 1 or sum(len(t or "") for t in p["text"].to_pylist()) <= 20 for p in parts)
+    blocks = list(piece_bpe._blocks(parts))
     assert [r["c"] for b in blocks for r in b["rows"].to_pylist()[0]] == list(range(len(TEXTS)))
     again = ["".join(b["words"].to_pylist()[0][p] for p in places) for b in blocks for places in b["places"].to_pylist()[0]]
     assert again == [" " + t if t else "" for t in TEXTS]
