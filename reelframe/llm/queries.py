@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.llm.byte_bpe import decode_ids, encode_texts
+from reelframe.llm.collocations import top_collocations
+from reelframe.llm.lexical_search import best_documents
 from reelframe.llm.mixing import mix_sources
 from reelframe.llm.piece_bpe import decode_pieces, encode_pieces, load_model
 from reelframe.llm.quality_model import score_texts, train_quality_model
@@ -125,3 +127,13 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return judge_quality(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two or three words of every language."""
+    return top_collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by rare terms."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
