@@ -1,9 +1,9 @@
-"""SentencePiece ids of texts, where every distinct word is segmented once.
+"""SentencePiece ids of texts, where the distinct words of many texts are segmented once.
 
 SentencePiece marks each space, and no piece of the models used here goes on over a mark after other
 characters.  So a text falls apart into marked words (marks and what follows up to the next mark) that are
-segmented on their own.  Texts are stored in blocks as places in a table of the block's distinct words;
-the words of all blocks are segmented once each, and their ids are put back by place.
+segmented on their own.  A block of texts becomes a table of its distinct words and the place of every word
+there; the words of the table are segmented, and their ids are put back by place.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from reelframe.llm.common import written
+from reelframe.llm.common import packed, unpacked
 from reelframe.llm.text_blocks import coded, text_blocks
 
 #: Stands for a space; a text may hold it as well, to the same effect.
@@ -53,54 +51,35 @@ def marked_words(text: str | None) -> list[str]:
     return WORD.findall(" " + text) if text else []
 
 
-def segment(words: pd.Series, processor: SentencePieceProcessor) -> pd.Series:
+def segment(words: list[str], processor: SentencePieceProcessor) -> pa.ListArray:
     """Ids of each marked word."""
     # Another word before it keeps the processor from adding a mark of its own.
     opening = len(processor.encode("."))
-    return pd.Series([np.array(ids[opening:], dtype=np.int32) for ids in
-                      processor.encode(["." + w for w in words], num_threads=1)], dtype="object")
+    ids = [np.array(i[opening:], dtype=np.int32) for i in processor.encode(["." + w for w in words], num_threads=1)]
+    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, dtype=np.int32), *ids])))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows and texts in blocks: ``rows``, ``words`` (distinct), and ``places`` of each text's words there."""
-    for part in text_blocks(batches):
-        words, codes, ends = coded([marked_words(t) for t in part["text"].to_pylist()], pa.string())
-        whole = pa.array([0, part.num_rows], pa.int32())
-        places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes))
-        yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(whole, part["row"]),
-             pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
-             pa.ListArray.from_arrays(whole, places)], ["rows", "words", "places"])
+def _block_ids(texts: pa.Array, processor: SentencePieceProcessor) -> pa.ListArray:
+    """Ids of each text of a block."""
+    words, places, ends = coded([marked_words(t) for t in texts.to_pylist()], pa.string())
+    ids = segment(words.to_pylist(), processor).take(pa.array(places))
+    after = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
+    return pa.ListArray.from_arrays(pa.array(after[ends], pa.int32()), ids.flatten())
 
 
 def encode_pieces(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``ids``, its SentencePiece ids without begin and end.
+    """Add ``ids``, the SentencePiece ids of the whole text, without begin and end.
 
-    ``model`` is what :func:`load_model` returns.  Null and empty texts have no ids.  A column ``ids`` of the
-    input is replaced.
+    ``model`` is what :func:`load_model` returns.  Null and empty texts have no ids.
     """
-    names = [c for c in df.columns if c.lower() not in (text.lower(), "ids")]
-    kept = [F.col("`" + c.replace("`", "``") + "`").alias(f"c{i}") for i, c in enumerate(names)]
-    # A struct has one column at least, also for a table of texts alone.
-    rows = df.select(F.struct(F.lit(0).alias("none"), *kept).alias("row"), F.col(text).alias("text"))
-    schema = T.StructType().add("rows", T.ArrayType(rows.schema["row"].dataType)).add(
-        "words", T.ArrayType(T.StringType())).add("places", T.ArrayType(T.ArrayType(T.IntegerType())))
-    blocks = written(rows.mapInArrow(_blocks, schema).withColumn("block", F.monotonically_increasing_id()),
-                     "text-blocks")
-
-    @F.pandas_udf("array<int>")
-    def ids_of(words: pd.Series) -> pd.Series:
-        return segment(words, _processor(model))
-
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    segmented = words.select("word").distinct().withColumn("ids", ids_of("word"))
-    tables = (words.join(segmented, "word").groupBy("block")
-              .agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("table")))
-    table = F.col("table.ids")
-    ids = F.transform("places", lambda text: F.flatten(F.transform(text, lambda place: F.get(F.col("ids"), place))))
-    found = (blocks.select("block", "rows", "places").join(tables.select("block", table.alias("ids")), "block", "left")
-             .select(F.inline(F.arrays_zip("rows", ids.alias("ids")))))
-    return found.select(*[F.col("rows").getField(f"c{i}").alias(c) for i, c in enumerate(names)], "ids")
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        blocks = [_block_ids(part["text"], _processor(model)) for part in text_blocks([batch])]
+        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+
+    return unpacked(packed(df, ids=ids(F.col(text))), ids="ids")
 
 
 def decode_pieces(df: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
@@ -111,7 +90,7 @@ def decode_pieces(df: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
         return pa.array(["".join(decoded_parts(x.values.to_numpy() if x.is_valid else [], processor))
                          for x in lists], pa.string())
 
-    return df.withColumn("decoded", decoded(F.col(ids)))
+    return unpacked(packed(df, decoded=decoded(F.col(ids))), decoded="decoded")
 
 
 def decoded_parts(ids: np.ndarray, processor: SentencePieceProcessor, size: int = PART_IDS) -> Iterator[str]:

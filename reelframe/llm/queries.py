@@ -110,7 +110,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
     model = load_model(tokenizer_file(PIECE_MODEL))
-    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decode_pieces(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),

@@ -26,7 +26,7 @@ def test_ids_equal_the_library_and_decode(spark, model):
     df = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(TEXTS)], "n int, text string, `a.b` string, Ids string")
     for parts in (1, 3):
         out = piece_bpe.decode_pieces(piece_bpe.encode_pieces(df.repartition(parts), model), model)
-        assert out.columns == ["n", "a.b", "ids", "decoded"]
+        assert out.columns == ["n", "text", "a.b", "ids", "decoded"]
         rows = {r.n: r for r in out.collect()}
         assert len(rows) == len(TEXTS)
         for i, t in enumerate(TEXTS):
@@ -37,14 +37,12 @@ def test_ids_equal_the_library_and_decode(spark, model):
     assert piece_bpe.encode_pieces(df.limit(0), model).count() == 0
 
 
-def test_blocks_are_cut_by_characters():
-    batch = pa.RecordBatch.from_pydict({"row": [{"c": i} for i in range(len(TEXTS))], "text": TEXTS})
-    parts = list(text_blocks([batch], most=20))
+def test_blocks_are_cut_by_characters(model):
+    library = SentencePieceProcessor(model_proto=model)
+    parts = list(text_blocks([pa.RecordBatch.from_pydict({"text": TEXTS})], most=20))
     assert len(parts) > 5 and all(len(p) == 1 or sum(len(t or "") for t in p["text"].to_pylist()) <= 20 for p in parts)
-    blocks = list(piece_bpe._blocks(parts))
-    assert [r["c"] for b in blocks for r in b["rows"].to_pylist()[0]] == list(range(len(TEXTS)))
-    again = ["".join(b["words"].to_pylist()[0][p] for p in places) for b in blocks for places in b["places"].to_pylist()[0]]
-    assert again == [" " + t if t else "" for t in TEXTS]
+    ids = [ids for part in parts for ids in piece_bpe._block_ids(part["text"], library).to_pylist()]
+    assert ids == [library.encode(t or "") for t in TEXTS]
 
 
 def test_long_lists_decode_in_parts(model):
