@@ -23,23 +23,23 @@ from reelframe.llm.text_blocks import coded, text_blocks
 
 #: Letters and digits of ASCII, and everything beyond ASCII.
 TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-TERM_TEXT = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 POSTING = "number long, id long, words long, term string, times long"
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct term of each text, with how often the text has it and how many terms it has in all."""
+    """Each distinct term of each text, with how often the text has it and how many terms it has in all.
+
+    The empty term stands for the text itself.
+    """
     for part in text_blocks(batches):
         texts = part["text"].cast(pa.binary()).to_pylist()
         # Lowering bytes changes ASCII letters only.
-        table, codes, ends = coded([TERM.findall((t or b"").lower()) for t in texts], pa.binary())
+        table, codes, ends = coded([[b"", *TERM.findall((t or b"").lower())] for t in texts], pa.binary())
         words = np.diff(ends)
-        if not len(codes):
-            continue
         keys, times = np.unique(np.repeat(np.arange(len(words)), words) * len(table) + codes, return_counts=True)
         row, term = np.divmod(keys, len(table))
         yield pa.RecordBatch.from_arrays(
-            [part["number"].take(pa.array(row)), part["id"].take(pa.array(row)), pa.array(words[row]),
+            [part["number"].take(pa.array(row)), part["id"].take(pa.array(row)), pa.array(words[row] - 1),
              table.cast(pa.string()).take(pa.array(term)), pa.array(times)], ["number", "id", "words", "term", "times"])
 
 
@@ -112,12 +112,13 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 50, text: str = "
                          F.col(text).alias("text")).where("id is not null")
 
     asked = written(numbered(items, item_column).mapInArrow(_postings, POSTING), "search-items")
-    terms = written(asked.select("term").distinct().withColumn("code", F.monotonically_increasing_id()), "search-terms")
+    code = F.when(F.col("term") != "", F.monotonically_increasing_id()).otherwise(-1)
+    terms = written(asked.select("term").distinct().withColumn("code", code), "search-terms")
     found = written(numbered(docs, id_column).mapInArrow(_postings, POSTING).join(terms, "term")
                     .select("number", "id", "words", "code", "times"), "search-postings")
-    words = F.regexp_count(F.col(text), F.lit(TERM_TEXT)).cast("long")
-    total, length = docs.where(F.col(id_column).isNotNull()).agg(F.count_if(words > 0), F.coalesce(F.sum(words), F.lit(0))).first()
-    length = max(length, 1)
+    total, length = (found.where("code = -1 and words > 0")
+                     .agg(F.count("*"), F.greatest(F.coalesce(F.sum("words"), F.lit(0)), F.lit(1))).first())
+    found = found.where("code >= 0")
 
     weight = F.floor(1000 * F.log((2 * F.lit(total) + 2) / (2 * F.count("*") + 1)))
     weights = written(found.groupBy("code").agg(weight.alias("weight")).where("weight > 0"), "search-weights")
