@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from reelframe import schemas
 from reelframe.functions.columns import epoch_time, is_int64_text
+from reelframe.sources.records import csv_records
 
 # Options for headerless RFC 4180 CSV: fields in double quotes, an inner quote doubled, one record
 # per line, nothing trimmed, empty fields read as null.
@@ -86,15 +87,22 @@ def read_csv(spark: SparkSession, path: str | list[str], table: str | T.StructTy
 
     With a table name or schema, every field is read as text and converted by position (extra
     trailing fields are ignored); without one, types are inferred, which costs an extra pass over
-    the data and is meant for arbitrary files only.  ``multi_line`` allows quoted line breaks but
-    makes each file a single split.
+    the data and is meant for arbitrary files only.  ``multi_line`` allows line breaks in quoted fields.
+    Files of a known table are then still read by many tasks each (see :mod:`reelframe.sources.records`);
+    files without one are read by one task each.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if table is None:
-        return reader.option("inferSchema", "true").csv(path)
+        return reader.option("inferSchema", "true").option("multiLine", str(multi_line).lower()).csv(path)
     schema = _schema_of(table)
-    as_text = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))])
-    return project_positional(reader.schema(as_text).csv(path), schema, strict)
+    names = [f"_c{i}" for i in range(len(schema.fields))]
+    if not multi_line:
+        as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        return project_positional(reader.schema(as_text).csv(path), schema, strict)
+    quoted, plain = (line_fields(F.col("record"), q, len(names)) for q in (True, False))
+    fields = csv_records(spark, path).select(F.when(F.contains("record", F.lit('"')), quoted).otherwise(plain).alias("fields"))
+    columns = fields.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(names)])
+    return project_positional(columns, schema, strict)
 
 
 def read_parquet(spark: SparkSession, path: str | list[str], table: str | T.StructType | None = None,
