@@ -19,6 +19,8 @@ from reelframe.llm.common import packed, unpacked
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: No piece of SPLIT_PATTERN reaches over this place: white space only ever opens a piece.
 SAFE_BOUNDARY = regex.compile(r"(?<=[A-Za-z0-9.,])(?=[ \n])")
+#: A run of white space that is too long for the library's splitter.
+SPACE_RUN = regex.compile(r"\p{White_Space}{10000,}+")
 #: Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 200_000
 
@@ -39,6 +41,25 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def text_ids(text: str, encoding: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    """Ids of a text, part by part.
+
+    A long run of white space is encoded by itself, since the library's splitter fails on it.  As there, it is
+    one piece, without its last character if something follows, which may belong to the next piece.
+    """
+    def plain(start: int, end: int) -> Iterator[np.ndarray]:
+        for part in text_parts(text[start:end]):
+            yield np.array(encoding.encode_ordinary(part), dtype=np.int32)
+
+    at = 0
+    for run in SPACE_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield from plain(at, run.start())
+        yield np.array(encoding._encode_single_piece(text[run.start():end]), dtype=np.int32)
+        at = end
+    yield from plain(at, len(text))
+
+
 def encode_texts(df: DataFrame, rank_file: str, text: str = "text",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids``, the token ids of the whole text, without special tokens.
@@ -51,11 +72,11 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text",
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks, pattern).encode_ordinary
+        encoding = _encoding(ranks, pattern)
         # Flat 32-bit arrays: lists of Python numbers take ten times the memory.
         parts, ends = [np.empty(0, dtype=np.int32)], [0]
         for text in texts:
-            own = [np.array(encode(part), dtype=np.int32) for part in text_parts(text.as_py() or "")]
+            own = list(text_ids(text.as_py() or "", encoding))
             parts += own
             ends.append(ends[-1] + sum(map(len, own)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))

@@ -12,10 +12,14 @@ SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of a table, whatever signs their names hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+
+
 def packed(df: DataFrame, **more: Column) -> DataFrame:
     """The input columns as one struct ``row``, so that working columns cannot clash with them."""
-    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
-    return df.select(F.struct(*quoted).alias("row"), *[c.alias(n) for n, c in more.items()])
+    return df.select(F.struct(*columns_of(df)).alias("row"), *[c.alias(n) for n, c in more.items()])
 
 
 def unpacked(df: DataFrame, **results: Column | str) -> DataFrame:

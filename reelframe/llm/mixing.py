@@ -106,4 +106,4 @@ def draw_mix(df: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float =
     copies = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size"))).cast("int")
     drawn = (_mixed(df, weights, share, epochs, source, text, seed).where("taken > 0")
              .withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))))
-    return unpacked(drawn).select(df.columns)
+    return unpacked(drawn)

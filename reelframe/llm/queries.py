@@ -93,8 +93,14 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page."""
-    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """Host, path, fitting rule and verdict of every page.
+
+    Further rules are mined from the labels of equal id: poor or toxic texts speak for a block.
+    """
+    labels = _table(spark, folder, "labels").select(
+        F.col("doc_id").alias("page_id"), F.when((F.col("quality") == 0) | (F.col("toxic") == 1), "block").otherwise("allow").alias("label"))
+    pages = _table(spark, folder, "pages").select("page_id", "url").join(labels, "page_id", "left")
+    return judge_urls(pages, URL_RULES, label="label").drop("url", "label")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

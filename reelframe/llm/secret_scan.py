@@ -1,6 +1,6 @@
 """Secrets in texts: fixed token formats, and literals assigned to names that call for a secret.
 
-The second kind reads source and configuration syntax (``name = "literal"``, ``name: literal``,
+The second kind reads source and configuration syntax (``name = "literal"``, ``name: literal``, ``<name>literal</name>``,
 ``"name": "literal"``, ``export NAME=literal``, ``name: type = "literal"``, ``table["name"] = "literal"``)
 as pairs of a name and a literal, also inside other values, follows constants (``a = "..."`` and then
 ``password = a``), and scores every literal by the most sensitive name that it reaches.
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.common import packed, unpacked
+from reelframe.llm.common import columns_of, packed, unpacked
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "literal")
@@ -32,8 +32,12 @@ TYPE = r"""&?(?:'\w+[ ])?[A-Za-z_][\w.]*+(?:\[[^\n=]{0,80}?\]|<[^\n=]{0,80}?>)*(
 #: One assignment: a name (possibly quoted, with dots or dashes, or in a subscript), a type if there is one, then a
 #: quoted literal or a word.  Only the name is consumed, so that pairs inside a value are found as well.
 PAIR = re.compile(r"""(?<![\w.-])(["']?)(?P<name>[A-Za-z_][\w.-]*+)\1(?=(?:\[\w*\]|[ \t]*+\]|[?!])?+[ \t]*+"""
-                  r"""(?::[ \t]*+(?P<type>""" + TYPE + r""")(?:[ \t]++=|=(?=[ \t]*+["']))(?![=>])|=>|:=|=(?![=>])|:(?![:=/]))[ \t]*+"""
+                  r"""(?::[ \t]*+(?P<type>""" + TYPE + r""")(?:[ \t]++=|=(?=[ \t]*+["']))(?![=>])|=>|:=|=(?![=>])|:(?![:=/]))[ \t]*+(?:\(\s*+(?=["']))?+"""
                   r"""(?:"(?P<double>[^"\n]+)"|'(?P<single>[^'\n]+)'|(?P<word>[^\s"',;(){}\[\]]+)))""", re.ASCII)
+#: An element that holds nothing but a literal.
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?>\s*+(?P<word>[^<>\s]++)\s*+</(?P=name)>", re.ASCII)
+#: A pass phrase: some words of four letters or more.  Messages have shorter words, capitals or other signs.
+PHRASE = re.compile(r"[a-z]{4,}(?:[ -][a-z]{4,}){3,7}")
 #: Parts of a name, and how strongly they call for a secret.
 NAME_WEIGHTS = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3,
@@ -57,7 +61,9 @@ def name_score(name: str) -> int:
 
 
 def literal_score(literal: str) -> int:
-    """How much a literal looks like a secret, 0 to 3: a single word of some length and variety."""
+    """How much a literal looks like a secret, 0 to 3: a single word of some length and variety, or a pass phrase."""
+    if PHRASE.fullmatch(literal):
+        return 2
     if len(literal) < 8 or PLACEHOLDER.fullmatch(literal) or re.search(r"\s", literal):
         return 0
     counts = Counter(literal)
@@ -71,6 +77,12 @@ def assigned_secrets(text: str) -> list[tuple[str, int, int]]:
     literals: dict[str, tuple[str, int, int]] = {}
     types: set[str] = set()
     found: dict[tuple[int, int], int] = {}
+
+    def score(name: str, value: str, start: int, end: int) -> None:
+        called, look = name_score(name), literal_score(value)
+        if called and look:
+            found[start, end] = max(found.get((start, end), 0), called + look)
+
     for m in PAIR.finditer(text):
         name, group = m["name"], m.lastgroup
         value = m[group]
@@ -83,10 +95,10 @@ def assigned_secrets(text: str) -> list[tuple[str, int, int]]:
         # The name of a type is no constant, though it stands before a literal.
         if name not in types:
             literals[name] = value, start, end
-        called, look = name_score(name), literal_score(value)
-        if called and look:
-            found[start, end] = max(found.get((start, end), 0), called + look)
-    return [("literal", *span) for span, score in found.items() if score >= LEAST_SCORE]
+        score(name, value, start, end)
+    for m in ELEMENT.finditer(text) if "</" in text else ():
+        score(m["name"], m["word"], *m.span("word"))
+    return [("literal", *span) for span, most in found.items() if most >= LEAST_SCORE]
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
@@ -95,7 +107,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_CHARS]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         spans += assigned_secrets(text)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -134,4 +146,4 @@ def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[secret]") ->
             out.append("".join([*parts, t[at:]]) if parts else t)
         return pd.Series(out, dtype="object")
 
-    return unpacked(packed(df, clean=redacted(F.col(text))), **{text: "clean"}).select(df.columns)
+    return unpacked(packed(df, clean=redacted(F.col(text))), **{text: "clean"}).select(columns_of(df))

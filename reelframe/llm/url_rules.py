@@ -62,15 +62,19 @@ def covered(sets: DataFrame, rules: DataFrame) -> DataFrame:
             .where(F.col("count") == F.size("antecedent")).drop("count"))
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_confidence: float = 0.95) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_support: float = 0.005, least_confidence: float = 0.95,
+               least_lift: float = 1.1, least_urls: int = 20) -> DataFrame:
     """Rules from ``tokens`` and ``label``: ``antecedent``, ``verdict``, ``confidence``, ``support``.
 
+    A rule's URLs must have its label ``least_lift`` times as often as all URLs, or it says nothing about them,
+    and at least ``least_urls`` of them must be labelled, or it may be chance.
     A rule that a shorter one with the same verdict covers adds nothing and is left out.
     """
     items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(LABEL), "label"))).alias("items"))
-    mined = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
+    support = max(least_support, min(1.0, least_urls / max(1, items.count())))
+    mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(items)
     verdict = F.element_at("consequent", 1)
-    rules = written(mined.associationRules.where(verdict.startswith(LABEL)).select(
+    rules = written(mined.associationRules.where(verdict.startswith(LABEL) & (F.col("lift") >= least_lift)).select(
         F.array_sort("antecedent").alias("antecedent"), F.substring(verdict, 2, 1 << 20).alias("verdict"),
         "confidence", "support"), "url-rules")
     shorter = rules.select("antecedent", F.col("verdict").alias("same"))
@@ -84,9 +88,8 @@ def judge_urls(df: DataFrame, rules: dict[str, str], url: str = "url", default:
                least_support: float = 0.005, least_confidence: float = 0.95, label: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the given rule that fits best, else null) and ``verdict``.
 
-    URLs that a given rule fits have its verdict.  ``label`` names a column with known verdicts of some
-    URLs: these hold where no given rule fits, and further rules are mined from them.  The mined rules judge
-    all other URLs: the most reliable rule that covers the URL decides, then the one seen most often, and
+    URLs that a given rule fits have its verdict.  ``label`` names a column with verdicts of some URLs, from
+    which further rules are mined.  These judge all other URLs, labelled ones too: the most reliable rule that covers the URL decides, then the one seen most often, and
     ``default`` where there is none.  Nothing is mined from the given rules, since the URLs that they
     fit say nothing about others.  Null URLs and text without ``://`` have an empty host and path, and no tokens.
     """
@@ -95,7 +98,7 @@ def judge_urls(df: DataFrame, rules: dict[str, str], url: str = "url", default:
     rows = packed(df, host=url_host(link), path=url_path(link), tokens=url_tokens(link), label=known)
     rows = rows.withColumn("rule", given_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    rows = rows.withColumn("given", F.coalesce(F.element_at(verdicts, F.col("rule")), "label"))
+    rows = rows.withColumn("given", F.element_at(verdicts, F.col("rule")))
     if not label:
         return unpacked(rows, host="host", path="path", rule="rule", verdict=F.coalesce("given", F.lit(default)))
     rows = written(rows, "urls")
