@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.llm.byte_bpe import encode_texts
-from reelframe.llm.common import written
+from reelframe.llm.common import columns_of, written
 from reelframe.llm.mixing import draw_mix
 from reelframe.llm.quality_rules import judge_quality
 from reelframe.llm.queries import rank_file
@@ -19,7 +19,7 @@ from reelframe.llm.simhash import drop_near_duplicates
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    return judge_quality(docs).where("kept").select(columns_of(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
