@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import analyses, catalogue, cli, genres, landing, models, ratings
+from reelframe.plans import analyses, catalogue, cli, genres, landing, models, raters, ratings
 from reelframe.session import work_folder
+from reelframe.sources.sinks import write_atomic
 from reelframe.sources.tables import project_positional, read_table
 
 
@@ -295,6 +296,17 @@ def refresh_movie_mart(spark: SparkSession, folder: str) -> DataFrame:
                                       _l(spark, folder), work_folder(spark, "movie_mart"))
 
 
+def monthly_mart_releases(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.monthly_mart_releases(_m(spark, folder), _g(spark, folder), _r(spark, folder), _l(spark, folder),
+                                         work_folder(spark, "mart_releases"))
+
+
+def distinct_raters_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store who rated what and when as bits, and count the raters of all groups from there."""
+    path = write_atomic(raters.rater_bits(_g(spark, folder), _r(spark, folder)), work_folder(spark, "rater_bits"))
+    return raters.distinct_raters_rollup(spark.read.parquet(path))
+
+
 def _convert(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     out = work_folder(spark, f"convert_{feed}_lines")
     return landing.convert_feed_lines(_l(spark, folder), feed, f"{out}/accepted",

@@ -24,6 +24,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def publish(spark: SparkSession, staging_path: str, path: str) -> str:
+    """Give a finished folder its final name, with all tables in it at once.
+
+    A target that exists by then is left as it is: the job fails, and the folder, which it made itself, goes.
+    """
+    fs, target = _fs(spark, path)
+    _, staging = _fs(spark, staging_path)
+    # Unlike FileSystem.rename, this refuses a target that another job published meanwhile, where the
+    # other would move the new folder into it.
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.NONE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    try:
+        files.rename(fs.makeQualified(staging), fs.makeQualified(target), options)
+    except Py4JJavaError as error:
+        fs.delete(staging, True)
+        raise FileExistsError(f"could not publish {path}: {error.java_exception.getMessage()}") from error
+    return path
+
+
+def staging_folder(path: str) -> str:
+    """A new folder name beside ``path`` for work that is not finished."""
+    return f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
+
+
 def write_atomic(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                  options: dict | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path`` and publish it with one rename.
@@ -40,24 +67,12 @@ def write_atomic(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "er
         if mode == "ignore":
             return path
         raise FileExistsError(f"[PATH_ALREADY_EXISTS] {path} already exists")
-    staging_path = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
+    staging_path = staging_folder(path)
     writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging_path)
-    _, staging = _fs(spark, staging_path)
-    # Unlike FileSystem.rename, this refuses a target that another job published meanwhile, where the
-    # other would move the new folder into it.
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.NONE
-    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        files.rename(fs.makeQualified(staging), fs.makeQualified(target), options)
-    except Py4JJavaError as error:
-        fs.delete(staging, True)
-        raise FileExistsError(f"could not publish {path}: {error.java_exception.getMessage()}") from error
-    return path
+    return publish(spark, staging_path, path)
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> str:
