@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import analyses, catalogue, cli, genres, landing, models, raters, ratings
+from reelframe.plans import analyses, catalogue, cli, genres, intake, intervals, landing, listing, models, raters, ratings, versions
 from reelframe.session import work_folder
 from reelframe.sources.sinks import write_atomic
 from reelframe.sources.tables import project_positional, read_table
@@ -104,7 +104,15 @@ def top_profitable_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_sorted_by_title(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogue.catalogue_sorted_by_title(_m(spark, folder))
+    """Write the listing in title order, and return it in that order."""
+    path = listing.write_listing(_m(spark, folder), work_folder(spark, "listing"))
+    return listing.read_listing(spark, path).orderBy("place").drop("place")
+
+
+def title_page_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the listing in title order, and return the first and last movie of each page of 50."""
+    path = listing.write_listing(_m(spark, folder), work_folder(spark, "listing"))
+    return listing.title_page_index(listing.read_listing(spark, path))
 
 
 def share_of_profitable_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +304,21 @@ def refresh_movie_mart(spark: SparkSession, folder: str) -> DataFrame:
                                       _l(spark, folder), work_folder(spark, "movie_mart"))
 
 
+def ratings_with_movie_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the movie versions with the time in which they hold, and join every rating with its own."""
+    path = write_atomic(versions.movie_versions(_m(spark, folder), _l(spark, folder)), work_folder(spark, "movie_versions"))
+    return versions.ratings_with_movie_version(_r(spark, folder), spark.read.parquet(path))
+
+
+def consolidate_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.consolidate_ratings(_r(spark, folder), table(spark, folder, "rating_arrivals"),
+                                      work_folder(spark, "consolidated_ratings"))
+
+
+def genre_mean_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.genre_mean_interval(_g(spark, folder), _r(spark, folder))
+
+
 def monthly_mart_releases(spark: SparkSession, folder: str) -> DataFrame:
     return landing.monthly_mart_releases(_m(spark, folder), _g(spark, folder), _r(spark, folder), _l(spark, folder),
                                          work_folder(spark, "mart_releases"))

@@ -6,12 +6,12 @@ import duckdb
 import pytest
 
 from reelframe import jobs
-from reelframe.plans import analyses, catalogue, cli, genres, landing, operator_queries, raters, ratings
+from reelframe.plans import analyses, catalogue, cli, genres, intake, landing, listing, operator_queries, raters, ratings
 from tests.conftest import normalize
 
 DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
               "DATE": "date", "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp"}
-MODULES = [analyses, catalogue, ratings, genres, landing, cli, raters, operator_queries]
+MODULES = [analyses, catalogue, ratings, genres, landing, cli, raters, listing, intake, operator_queries]
 RENAMED = {"release_year_query": "release_year"}
 PAIRS = sorted({
     (RENAMED.get(name.lower()[: -len("_SQL")], name.lower()[: -len("_SQL")]), getattr(mod, name))
