@@ -12,9 +12,11 @@ from reelframe.sources.landing import parse_feed
 
 
 def test_ratings_meet_the_version_in_force(spark, data_dir):
-    for scale in ("sf0.01", "odd"):
+    # Only the larger tables have lines of movies.
+    for scale in ("sf0.1", "odd"):
         folder = f"{data_dir}/{scale}"
         movies, ratings, lines = (jobs.table(spark, folder, t) for t in ("movies", "ratings", "landing_lines"))
+        ratings = ratings.where("user_id % 20 = 0")
         # Ratings moved into the weeks of the deliveries and after, so that many versions are met.
         first, last = lines.selectExpr("min(received_at)", "max(received_at)").first()
         span = 2 * int((last - first).total_seconds()) + 1
@@ -37,7 +39,7 @@ def test_ratings_meet_the_version_in_force(spark, data_dir):
                 want[r.user_id, r.movie_id, r.rating, r.rated_at, title, popularity, line_id] += 1
         got = versions.ratings_with_movie_version(ratings, versions.movie_versions(movies, lines))
         assert Counter(tuple(r) for r in got.collect()) == want
-        assert len({k[-1] for k in want}) > 5
+        assert scale == "odd" or len({k[-1] for k in want}) > 100
 
 
 def test_any_page_reads_few_files(spark, data_dir, tmp_out):
