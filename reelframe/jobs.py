@@ -1,15 +1,18 @@
 """Table-folder entry points: one function per query, taking ``(spark, folder)``.
 
 ``folder`` holds the tables as ``movies.parquet``, ``genres.parquet``, ``ratings.parquet``,
-``landing_lines.parquet`` and ``rating_arrivals.parquet``; each table is read by column position with its declared schema.  Every
-function returns a DataFrame over the whole tables; some first write intermediate or result tables.
+``landing_lines.parquet``, ``rating_arrivals.parquet``, ``files.parquet`` and ``license_wordings.parquet``; each table
+is read by column position with its declared schema.  Every function returns a DataFrame over the whole tables; some first write intermediate or result tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import analyses, catalogue, cli, genres, intake, intervals, landing, listing, models, raters, ratings, versions
+from reelframe.plans import (
+    analyses, catalogue, cli, duplicates, file_licenses as licenses, genres, intake, intervals, landing, listing, models, raters,
+    ratings, versions,
+)
 from reelframe.session import work_folder
 from reelframe.sources.sinks import write_atomic
 from reelframe.sources.tables import project_positional, read_table
@@ -109,6 +112,14 @@ def catalogue_sorted_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return listing.read_listing(spark, path).orderBy("place").drop("place")
 
 
+def duplicate_movie_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.duplicate_movie_groups(_m(spark, folder))
+
+
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    return licenses.file_licenses(table(spark, folder, "files"), table(spark, folder, "license_wordings"))
+
+
 def title_page_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the listing in title order, and return the first and last movie of each page of 50."""
     path = listing.write_listing(_m(spark, folder), work_folder(spark, "listing"))

@@ -43,12 +43,26 @@ RATING_ARRIVALS = T.StructType([
     *RATINGS.fields,
 ])
 
+FILES = T.StructType([
+    T.StructField("file_id", T.LongType(), False),
+    T.StructField("path", T.StringType(), False),
+    T.StructField("text", T.StringType()),
+])
+
+LICENSE_WORDINGS = T.StructType([
+    T.StructField("wording_id", T.LongType(), False),
+    T.StructField("license", T.StringType(), False),
+    T.StructField("wording", T.StringType(), False),
+])
+
 TABLES = {
     "movies": MOVIES,
     "genres": GENRES,
     "ratings": RATINGS,
     "landing_lines": LANDING_LINES,
     "rating_arrivals": RATING_ARRIVALS,
+    "files": FILES,
+    "license_wordings": LICENSE_WORDINGS,
 }
 
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]
