@@ -181,6 +181,10 @@ def users_above_mean_latest_ratings(spark: SparkSession, folder: str) -> DataFra
     return ratings.users_above_mean_latest_ratings(_r(spark, folder))
 
 
+def newest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.newest_ratings(_r(spark, folder))
+
+
 def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.monthly_rating_activity(_r(spark, folder))
 

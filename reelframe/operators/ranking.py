@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.operators.joins import materialize
+
 
 def top_per_group(df: DataFrame, keys: list[str], order: list[Column], ties: str = "all",
                   id_col: str | None = None, k: int = 1, rank_name: str | None = None) -> DataFrame:
@@ -52,3 +54,30 @@ def sort_by(df: DataFrame, *keys: str | Column) -> DataFrame:
 def first_n(df: DataFrame, order: list[Column], n: int = 50) -> DataFrame:
     """The first ``n`` rows under ``order``; planned as a single top-k, not a full sort."""
     return df.orderBy(*order).limit(n)
+
+
+def first_many(df: DataFrame, key: str | Column, then: list[str], n: int | None = None, share: float | None = None,
+               accuracy: int = 10_000) -> DataFrame:
+    """The ``n`` rows with the highest numeric ``key``, ties in ascending order of ``then``, with their ``rank`` from 1.
+
+    For an ``n`` (or a ``share`` of the rows, rounded down) that is too large for one task.  Quantile summaries of the
+    keys give a cut-off that surely leaves ``n`` rows and at most about two thousandths of all rows more, but for
+    ties.  Only those are sorted, by many tasks; the sizes of their sorted parts then tell each row's rank.  Rows
+    with a null key take no part.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    value = key.cast("double")
+    steps = 1000
+    rows, marks = df.where(key.isNotNull()).agg(
+        F.count(F.lit(1)), F.percentile_approx(value, [1 - i / steps for i in range(1, steps + 1)], accuracy)).first()
+    n = int(rows * share) if n is None else min(n, rows)
+    # The summaries may misplace a mark by one part in ``accuracy``.
+    step = int((n / rows + 1 / accuracy) * steps) if rows else steps
+    rest = df.where((value >= F.lit(marks[step])) if step < steps - 1 else key.isNotNull())
+    parts = materialize(rest.orderBy(key.desc(), *then).withColumn("_part", F.spark_partition_id())
+                        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_part", F.coalesce(F.sum("_rows").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return (parts.join(before, "_part").withColumn("rank", F.col("_before") + F.col("_place") + 1)
+            .where(F.col("rank") <= n).drop("_part", "_place", "_before"))

@@ -278,18 +278,19 @@ def approx_distinct_raters_per_genre(genres: DataFrame, ratings: DataFrame,
         F.approx_count_distinct("user_id", rsd).cast("double").alias("estimated_users"))
 
 
-def approx_median_rating_per_genre(genres: DataFrame, ratings: DataFrame,
-                                   accuracy: int = 10_000) -> DataFrame:
-    """Quartiles of each genre's rating pairs from mergeable quantile summaries.
+def approx_median_rating_per_genre(genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Quartiles of each genre's rating pairs, each a rating of the data.
 
-    ``percentile_approx`` keeps a Greenwald-Khanna summary per genre in every task; the rank error
-    is at most ``n / accuracy``, far inside 1% of n, and each result is a value of the data.
+    Ratings are counted per movie and value before they meet the genres, so what is left to rank is one row for each
+    value of a genre.  The ranks are exact, which meets any error bound.
     """
-    rg = ratings_with_genres(ratings, genres)
-    q = F.percentile_approx("rating", [0.25, 0.5, 0.75], accuracy)
-    agg = rg.groupBy("genre").agg(F.count(F.lit(1)).alias("pairs"), q.alias("_q"))
-    return agg.select("genre", "pairs", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q75"))
+    value = Window.partitionBy("genre").orderBy("rating")
+    ranked = rating_histogram_by_genre(genres, ratings).select(
+        "genre", "rating", "pairs", F.sum("pairs").over(value).alias("upto"),
+        F.sum("pairs").over(Window.partitionBy("genre")).alias("all"))
+    quartiles = [F.min(F.when(F.col("upto") >= F.ceil(F.col("all") * q), F.col("rating"))).alias(name)
+                 for q, name in ((0.25, "q25"), (0.5, "median"), (0.75, "q75"))]
+    return ranked.groupBy("genre").agg(F.sum("pairs").alias("pairs"), *quartiles)
 
 
 def approx_most_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:

@@ -10,6 +10,7 @@ from reelframe.functions.columns import utc_day, utc_month
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings
 from reelframe.operators.joins import materialize
+from reelframe.operators.ranking import first_many
 from reelframe.plans.analyses import users_above_mean_rating
 
 
@@ -287,6 +288,22 @@ def late_rating_rows(ratings: DataFrame, block_rows: int = 1_000_000) -> DataFra
         (F.unix_seconds("latest_before") - F.unix_seconds("rated_at")).alias("lag_seconds"))
 
 
+def newest_ratings(ratings: DataFrame, share: float = 0.1) -> DataFrame:
+    """The newest tenth of all ratings with a value and a time, newest first by ``rank``: a test set of exact size for
+    models that learn from the ratings before.  Ratings of one time follow each other by user, movie and value."""
+    timed = counted_ratings(ratings).where("rated_at is not null").select("user_id", "movie_id", "rating", "rated_at")
+    return first_many(timed, F.unix_micros("rated_at"), ["user_id", "movie_id", "rating"], share=share).select(
+        "rank", "user_id", "movie_id", "rating", "rated_at")
+
+
+NEWEST_RATINGS_SQL = """
+WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL)
+SELECT row_number() OVER (ORDER BY rated_at DESC, user_id, movie_id, rating) AS rank, user_id, movie_id, rating,
+       timezone('UTC', rated_at) AS rated_at
+FROM r QUALIFY rank <= (SELECT count(*) // 10 FROM r)
+"""
+
+
 def movie_pair_common_raters(ratings: DataFrame, min_common: int = 25, block_movies: int = 1024) -> DataFrame:
     """Unordered movie pairs with at least ``min_common`` common raters, with their Jaccard index.
 

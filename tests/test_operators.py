@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelframe import jobs, schemas
 from reelframe.functions.columns import profit_pct, text_length, to_numeric
 from reelframe.operators import (
-    distinct_count, first_n, group_count, group_min_max, group_sum, groups_above, mean_of_means,
+    distinct_count, first_many, first_n, group_count, group_min_max, group_sum, groups_above, mean_of_means,
     row_count, sort_by, top_per_group,
 )
 from reelframe.plans import analyses
@@ -35,6 +35,7 @@ def test_selection_and_sorting(df):
     top = top_per_group(df.where("v IS NOT NULL"), ["k"], [F.desc("v")], "all")
     assert sorted(map(tuple, top.collect())) == [("a", 2, 6.0), ("b", 3, 1.0), ("c", None, 5.0)]
     assert [r.v for r in first_n(df.where("v IS NOT NULL"), [F.desc("v")], 2).collect()] == [6.0, 5.0]
+    assert [(r.v, r.rank) for r in first_many(df, "v", ["k"], 2).orderBy("rank").collect()] == [(6.0, 1), (5.0, 2)]
     words = df.sparkSession.createDataFrame([("Thriller",), ("TV Movie",), (" Drama",), ("drama",)], "t string")
     assert [r.t for r in sort_by(words, "t").collect()] == [" Drama", "TV Movie", "Thriller", "drama"]
 
@@ -103,3 +104,15 @@ def test_write_result_keeps_spaces_and_header(spark, tmp_path):
     text = open(glob.glob(f"{path}/*.csv")[0], encoding="utf-8").read()
     assert text.splitlines()[0] == "t,n"
     assert " padded ,1" in text and '"say ""hi"", ok",2' in text
+
+
+@pytest.mark.parametrize("n", [0, 1, 4_321, 19_990, 50_000])
+def test_many_first_rows_are_exact(spark, n):
+    # A third of all rows share one key, some have none, and some keys lie beyond the exact doubles.
+    rows = spark.range(20_000, numPartitions=7).selectExpr(
+        "id", "case when id % 3 = 0 then 500 when id % 1000 = 1 then null when id % 7 = 0 then 9007199254740992 + id % 5 "
+              "else hash(id) % 1000 end as key")
+    known = sorted(((-r.key, r.id) for r in rows.collect() if r.key is not None))[:n]
+    got = first_many(rows, "key", ["id"], n)
+    assert sorted((r.rank, -r.key, r.id) for r in got.collect()) == [(i, *k) for i, k in enumerate(known, 1)]
+    assert first_many(rows.where("false"), "key", ["id"], n).count() == 0
