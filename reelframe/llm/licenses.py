@@ -85,8 +85,9 @@ PARAGRAPH_END = (r"""\n[^\p{L}\p{N}\n]*\n[^\p{L}\p{N}]*+(?!(?i:(?:\d{1,2}|[a-z])
                  r"""|\*/|-->|\"{3}""")
 #: A line that does not start with a comment mark.
 CODE_LINE = r"(?m)^(?![ \t]*(?:[#*;%]|//|/\*|--)).*$"
-#: Files that speak for their folder and all folders below it.
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: Files that speak for their folder and all folders below it, such as LICENSE, Copying.txt or LICENSE-Apache-2.0.md, but
+#: not license_check.js.
+LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(-[a-z0-9+]+([.-][0-9]+)*)?(\.(txt|md|rst|[0-9]+))?$"
 
 
 def _tokens(text: Column) -> Column:
