@@ -18,6 +18,8 @@ from reelframe.llm.common import packed, unpacked
 
 #: n-grams are hashed to 2 ** HASH_BITS features.
 HASH_BITS = 18
+#: Shares of words that follow themselves, each of which is a feature once it is passed.
+DOUBLED = (0.02, 0.2, 0.5)
 #: Bytes read at once, so that a long text needs little memory.
 BLOCK = 1 << 20
 
@@ -36,8 +38,8 @@ def features(text: str | None) -> np.ndarray:
         seen.append(np.unique(grams >> np.uint32(32 - HASH_BITS)))
     words = raw.split()
     doubled = sum(map(bytes.__eq__, words, words[1:]))
-    # Three features of their own: repeated words are rare, common, or most of the text.
-    marks = [i for i, share in enumerate((0.02, 0.2, 0.5)) if doubled > share * len(words)]
+    # Features of their own, numbered after the hashed ones: repeated words are rare, common, or most of the text.
+    marks = [(1 << HASH_BITS) + i for i, share in enumerate(DOUBLED) if doubled > share * len(words)]
     return np.unique(np.concatenate([*seen, np.array(marks, dtype=np.uint32)])).astype(np.int32)
 
 
@@ -64,7 +66,7 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, pas
     Errors on the rarer class cost more, so both classes weigh the same.  With one class only, every
     text gets its score.
     """
-    size = 1 << HASH_BITS
+    size = (1 << HASH_BITS) + len(DOUBLED)
     signs = np.where(labels > 0, 1.0, -1.0)
     if len(set(signs)) < 2:
         return QualityModel(np.zeros(size, dtype=np.float32), float(signs[0]) if len(signs) else 0.0)
