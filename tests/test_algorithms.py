@@ -49,6 +49,13 @@ def test_movie_pairs_with_heavy_raters(spark):
         assert got == want
 
 
+def test_movie_pairs_make_no_row_for_each_pair_of_a_user(spark):
+    df = spark.range(90).selectExpr("id % 3 as user_id", "id div 3 as movie_id", "3.0d as rating", "cast(null as timestamp) as rated_at")
+    pairs = rplans.movie_pair_common_raters(df, 3)
+    assert pairs.count() == 30 * 29 // 2
+    assert "Join" not in pairs._jdf.queryExecution().toString()
+
+
 def test_similar_movies_brute_force(spark):
     # Made-up ratings: movie 0 co-rated with everything, plus random overlaps.
     rnd = random.Random(5)
