@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 
 from reelframe import jobs, schemas
+from reelframe.operators.pairs import movie_pairs
 from reelframe.plans import ratings as rplans
 
 
@@ -56,6 +57,14 @@ def test_movie_pairs_make_no_row_for_each_pair_of_a_user(spark):
     assert "Join" not in pairs._jdf.queryExecution().toString()
 
 
+def test_only_closest_pairs_leave_the_tasks(spark):
+    """Forty movies that all users rated: 780 pairs, of which each movie needs two."""
+    df = spark.range(200).selectExpr("id % 5 as user_id", "id div 5 as movie_id")
+    got = movie_pairs(df, 3, closest=2)
+    assert got.count() == 80 and got.select("movie_a").distinct().count() == 40
+    assert {r.movie_b for r in got.where("movie_a > 1").collect()} == {0, 1}
+
+
 def test_similar_movies_brute_force(spark):
     # Made-up ratings: movie 0 co-rated with everything, plus random overlaps.
     rnd = random.Random(5)
