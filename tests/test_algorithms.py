@@ -8,6 +8,7 @@ import numpy as np
 
 from reelframe import jobs, schemas
 from reelframe.operators.pairs import movie_pairs
+from reelframe.operators.recommend import best_unrated
 from reelframe.plans import ratings as rplans
 
 
@@ -139,6 +140,27 @@ def test_factorization_beats_global_mean(spark, data_dir):
     assert res[("als", "test")] < res[("global_mean", "test")]
 
 
+def test_best_unrated_items_brute_force(spark):
+    """User 0 has rated all items but two, user 1 none; items pass by in several batches."""
+    rnd = np.random.default_rng(7)
+    users, items = (rnd.integers(-9, 9, (n, 3)).astype("float32") for n in (30, 500))
+    rated = {(u, i) for u in range(30) for i in range(500) if u != 1 and (u * i) % 7 == 3} | {(0, i) for i in range(498)}
+    tables = [spark.createDataFrame([(n, [float(x) for x in v]) for n, v in enumerate(side)], "id int, features array<float>")
+              for side in (users, items)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "90")
+    try:
+        got = {(r.u, r["rank"]): (r.i, r.score) for r in best_unrated(*tables, spark.createDataFrame(sorted(rated), "u int, i int"), 4, 3).collect()}
+    finally:
+        spark.conf.set(size, before)
+    want = {}
+    for u, scores in enumerate(users @ items.T):
+        best = sorted((-s, i) for i, s in enumerate(scores.tolist()) if (u, i) not in rated)[:4]
+        want |= {(u, rank): (i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert got == want and (0, 2) in want and (0, 3) not in want
+
+
 def test_recommendations_are_unrated_catalogue_movies(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     recs = jobs.recommend_movies_per_user(spark, folder)
