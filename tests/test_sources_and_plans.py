@@ -90,3 +90,16 @@ def test_cli_usage_and_run(spark, data_dir, tmp_out, capsys):
     with pytest.raises(FileExistsError):
         cli.run_all_analyses(spark, f"{folder}/movies.parquet", f"{folder}/genres.parquet",
                              f"{folder}/ratings.parquet", out)
+
+
+def test_rows_are_matched_without_shuffling_texts(spark):
+    """Texts that read the same when joined, nulls, blanks and repeated rows stay apart."""
+    from reelframe.plans.conversion import multiset_match
+    schema = "id long, a string, b string"
+    written = spark.createDataFrame([(1, "x", "yz"), (1, "xy", "z"), (2, None, "n"), (3, "", "n"), (4, "r", "r"), (4, "r", "r"), (None, "q", None)], schema)
+    source = spark.createDataFrame([(1, "xy", "z"), (2, "", "n"), (3, "", "n"), (4, "r", "r"), (None, "q", None), (9, "s", "s")], schema)
+    match = multiset_match(written, source)
+    assert tuple(match.first()) == (7, 4)
+    assert tuple(multiset_match(written, source, blank_equals_null=True).first()) == (7, 5)
+    assert tuple(multiset_match(written.limit(0), source).first()) == (0, 0)
+    assert "Join" not in match._jdf.queryExecution().toString()
