@@ -5,9 +5,11 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 
 from reelframe import jobs, schemas
 from reelframe.operators.pairs import movie_pairs
+from reelframe.operators import recommend
 from reelframe.operators.recommend import best_unrated
 from reelframe.plans import ratings as rplans
 
@@ -140,6 +142,22 @@ def test_factorization_beats_global_mean(spark, data_dir):
     assert res[("als", "test")] < res[("global_mean", "test")]
 
 
+def test_short_items_are_not_scored(monkeypatch):
+    """Once a user has enough good items, items whose factors are too short to be better pass unseen."""
+    def batch(item, ids, first):
+        features = [[x, 0.0] for x in first]
+        return pa.RecordBatch.from_pydict(
+            {"item": [item] * len(ids), "id": ids, "features": features, "length": first, "rated": [[5]] * len(ids)},
+            pa.schema([("item", pa.bool_()), ("id", pa.int32()), ("features", pa.list_(pa.float32())), ("length", pa.float64()),
+                       ("rated", pa.list_(pa.int32()))]))
+    scored, meet = [], recommend._Users.meet
+    monkeypatch.setattr(recommend._Users, "meet", lambda self, asking, items, *rest: (scored.extend(items), meet(self, asking, items, *rest)))
+    batches = [batch(False, [1, 2], [1.0, 2.0]), batch(True, [5, 9, 7], [4.0, 3.0, 2.0]), batch(True, [3, 8], [2.0, 1.0]), batch(True, [4], [0.5])]
+    got = pa.Table.from_batches(recommend._scan(2)(iter(batches))).to_pydict()
+    assert list(zip(got["u"], got["i"], got["score"])) == [(1, 9, 3.0), (1, 3, 2.0), (2, 9, 6.0), (2, 3, 4.0)]
+    assert scored == [5, 9, 7, 3, 8]
+
+
 def test_best_unrated_items_brute_force(spark):
     """User 0 has rated all items but two, user 1 none; items pass by in several batches."""
     rnd = np.random.default_rng(7)
