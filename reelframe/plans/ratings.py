@@ -216,18 +216,21 @@ WINDOW earlier AS (PARTITION BY movie_id ORDER BY epoch_us(rated_at)
 """
 
 
-def ratings_arrival_order(arrivals: DataFrame, block: int = 1_000_000) -> DataFrame:
+def ratings_arrival_order(arrivals: DataFrame, block_rows: int = 250_000) -> DataFrame:
     """Received ratings with their ``position`` in the order of ``arrival_seq``, the latest rating time
     received before (``latest_before``) and by how many microseconds they lag behind it (``lag_us``).
 
-    Rows are cut into blocks of ``block`` sequence numbers.  Counts and latest times of the blocks
-    before, one row per block, are added to those inside each block, so no task sees the whole table.
+    Rows are cut into blocks of about ``block_rows`` rows that follow each other, however far apart their
+    numbers are.  Counts and latest times of the blocks before, one row per block, are added to those inside
+    each block, so no task sees the whole table.
     """
-    rows = arrivals.withColumn("block", F.floor(F.col("arrival_seq") / F.lit(block)))
+    blocks = max(1, -(-arrivals.count() // block_rows))
+    # Written once, since the bounds of the blocks come from a sample.
+    rows = materialize(arrivals.repartitionByRange(blocks, "arrival_seq").withColumn("block", F.spark_partition_id()))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy("block").agg(F.count(F.lit(1)).alias("rows"), F.max("rated_at").alias("latest"))
-    before = blocks.select("block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
-                           F.max("latest").over(earlier).alias("time_before"))
+    sizes = rows.groupBy("block").agg(F.count(F.lit(1)).alias("rows"), F.max("rated_at").alias("latest"))
+    before = sizes.select("block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
+                          F.max("latest").over(earlier).alias("time_before"))
     within = Window.partitionBy("block").orderBy("arrival_seq")
     latest = F.max("rated_at").over(within.rowsBetween(Window.unboundedPreceding, -1))
     lag = F.unix_micros("latest_before") - F.unix_micros("rated_at")

@@ -84,6 +84,18 @@ def test_arrival_order_does_not_depend_on_blocks(spark, data_dir):
         map(str, ratings.ratings_arrival_order(arrivals).collect()))
 
 
+def test_arrivals_with_numbers_far_apart_share_blocks(spark, monkeypatch):
+    """Numbers with wide gaps must not give every row a block of its own, since one task reads all blocks."""
+    kept = []
+    monkeypatch.setattr(ratings, "materialize", lambda df, write=ratings.materialize: kept.append(write(df)) or kept[-1])
+    data = [(i * 10**9, i, 1, 3.0, dt.datetime(2020, 1, 1) + dt.timedelta(seconds=i % 7)) for i in range(100)]
+    arrivals = spark.createDataFrame(data, "arrival_seq long, user_id long, movie_id long, rating double, rated_at timestamp")
+    got = ratings.ratings_arrival_order(arrivals, 30).orderBy("arrival_seq").collect()
+    assert [r["position"] for r in got] == list(range(1, 101)) and [r["lag_us"] for r in got[7:14]] == [
+        s * 10**6 for s in (6, 5, 4, 3, 2, 1, 0)]
+    assert 2 <= kept[0].select("block").distinct().count() <= 4
+
+
 def test_movie_mart_merges_each_line_once(spark, small, tmp_out):
     """Feed lines made up for the test; the second delivery of each file changes nothing."""
     movies, tags, rated = small
