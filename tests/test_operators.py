@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelframe.operators.ranking import best_rated
 from reelframe import jobs, schemas
 from reelframe.functions.columns import profit_pct, text_length, to_numeric
 from reelframe.operators import (
@@ -116,3 +117,20 @@ def test_many_first_rows_are_exact(spark, n):
     got = first_many(rows, "key", ["id"], n)
     assert sorted((r.rank, -r.key, r.id) for r in got.collect()) == [(i, *k) for i, k in enumerate(known, 1)]
     assert first_many(rows.where("false"), "key", ["id"], n).count() == 0
+
+
+def test_best_rated_keeps_parts_small(spark):
+    """One group's rows are more than a part may hold: they are ranked in several parts, and the leaders stay the same."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        df = spark.range(0, 60_000, 1, 8).selectExpr("id % 3 div 2 as user_id", "id as movie_id", "id % 10 / 2 as rating", "id * 7919 % 60013 * 1D as popularity")
+        best = best_rated(df, ["user_id"])
+        got = {(r.user_id, r.rating, r.popularity) for r in best.collect()}
+        plan = best._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(size, before)
+    rows = [(i % 3 // 2, i % 10 / 2, float(i * 7919 % 60013)) for i in range(60_000)]
+    assert got == {max(r for r in rows if r[0] == user) for user in (0, 1)}
+    assert "skewed" in plan
