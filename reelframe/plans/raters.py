@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.columns import utc_month
 from reelframe.operators.filters import counted_ratings, tagged
+from reelframe.operators.joins import materialize
 
 
 def rater_bits(genres: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -33,7 +34,12 @@ def merge_raters(bits: DataFrame, *keys: Column | str) -> DataFrame:
 
 def count_raters(bits: DataFrame, *keys: str) -> DataFrame:
     """``raters``: the number of distinct users within each group."""
-    return merge_raters(bits, *keys).groupBy(*keys).agg(F.sum(F.bit_count("bits")).cast("bigint").alias("raters"))
+    return _count_merged(merge_raters(bits, *keys), *keys)
+
+
+def _count_merged(merged: DataFrame, *keys: str) -> DataFrame:
+    """The same for rows that are already one for each group and word."""
+    return merged.groupBy(*keys).agg(F.sum(F.bit_count("bits")).cast("bigint").alias("raters"))
 
 
 def distinct_raters_rollup(bits: DataFrame) -> DataFrame:
@@ -41,20 +47,25 @@ def distinct_raters_rollup(bits: DataFrame) -> DataFrame:
     ``month``, ``year``, ``genre_month`` and ``genre_year``.
 
     ``period`` is the first day of the month or year.  Ratings without a time, and movies without a genre,
-    count at the levels that need none.
+    count at the levels that need none.  Unions by month and year are formed once and kept, each from the next
+    smaller ones, and counted as they are.
     """
     year = F.trunc("month", "year").alias("year")
-    monthly = merge_raters(bits, "month")
-    by_genre = merge_raters(bits.withColumn("genre", F.explode("genres")), "genre", "month")
+    monthly = materialize(merge_raters(bits, "month"))
+    yearly = materialize(merge_raters(monthly.select("*", year), "year"))
+    by_genre = materialize(merge_raters(bits.withColumn("genre", F.explode("genres")), "genre", "month"))
+    genre_yearly = materialize(merge_raters(by_genre.select("*", year), "genre", "year"))
     levels = [
-        ("all", monthly, []), ("movie", bits, ["movie_id"]), ("genre", by_genre, ["genre"]),
-        ("month", monthly, ["month"]), ("year", monthly.select("*", year), ["year"]),
-        ("genre_month", by_genre, ["genre", "month"]), ("genre_year", by_genre.select("*", year), ["genre", "year"]),
+        ("all", count_raters(yearly), []), ("movie", count_raters(bits, "movie_id"), ["movie_id"]),
+        ("genre", count_raters(genre_yearly, "genre"), ["genre"]),
+        ("month", _count_merged(monthly, "month"), ["month"]), ("year", _count_merged(yearly, "year"), ["year"]),
+        ("genre_month", _count_merged(by_genre, "genre", "month"), ["genre", "month"]),
+        ("genre_year", _count_merged(genre_yearly, "genre", "year"), ["genre", "year"]),
     ]
     found = []
-    for level, table, keys in levels:
+    for level, counted, keys in levels:
         period = next((k for k in keys if k in ("month", "year")), None)
-        counted = count_raters(table.where(F.col(period).isNotNull()) if period else table, *keys)
+        counted = counted.where(F.col(period).isNotNull()) if period else counted
         found.append(counted.where("raters > 0").select(
             F.lit(level).alias("level"),
             (F.col("movie_id") if "movie_id" in keys else F.lit(None)).cast("bigint").alias("movie_id"),

@@ -103,3 +103,9 @@ def test_rows_are_matched_without_shuffling_texts(spark):
     assert tuple(multiset_match(written, source, blank_equals_null=True).first()) == (7, 5)
     assert tuple(multiset_match(written.limit(0), source).first()) == (0, 0)
     assert "Join" not in match._jdf.queryExecution().toString()
+
+
+def test_rater_unions_are_formed_once(spark, data_dir):
+    """No level of the rollup goes through the raters of all genres again."""
+    plan = jobs.distinct_raters_rollup(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "explode" not in plan
