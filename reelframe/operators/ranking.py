@@ -36,26 +36,30 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], ties: str
     return out if rank_name else out.drop(name)
 
 
-def _extreme_rated(df: DataFrame, keys: list[str], rating: Column, ties: str, id_col: str | None) -> DataFrame:
+def _extreme_rated(df: DataFrame, keys: list[str], rating: Column, ties: str, id_col: str | None,
+                   gather: bool) -> DataFrame:
     """The first rows of every group by ``rating``, then highest popularity, for any number of groups.
 
     Where groups are as many as users, a task that reads a file meets few rows of each, and its leaders are
     nearly all of its rows.  So the rows of a group are brought together first, in parts that adaptive execution
-    keeps small, whatever the size of the input or of one group; only the leaders of each part go on.
+    keeps small, whatever the size of the input or of one group; only the leaders of each part go on.  Without
+    ``gather`` every task ranks what it has, which shuffles less but sorts all of it at once.
     """
     # A hash, not the keys themselves, since parts of one group may then stay apart.
-    parts = df.withColumn("_near", F.xxhash64(*keys)).hint("rebalance", "_near").drop("_near")
+    parts = df.withColumn("_near", F.xxhash64(*keys)).hint("rebalance", "_near").drop("_near") if gather else df
     return top_per_group(parts, keys, [rating, F.desc_nulls_last("popularity")], ties, id_col)
 
 
-def best_rated(df: DataFrame, keys: list[str], ties: str = "all", id_col: str | None = "movie_id") -> DataFrame:
+def best_rated(df: DataFrame, keys: list[str], ties: str = "all", id_col: str | None = "movie_id",
+               gather: bool = True) -> DataFrame:
     """Highest rating per group, then highest popularity (null popularity last)."""
-    return _extreme_rated(df, keys, F.desc("rating"), ties, id_col)
+    return _extreme_rated(df, keys, F.desc("rating"), ties, id_col, gather)
 
 
-def worst_rated(df: DataFrame, keys: list[str], ties: str = "all", id_col: str | None = "movie_id") -> DataFrame:
+def worst_rated(df: DataFrame, keys: list[str], ties: str = "all", id_col: str | None = "movie_id",
+                gather: bool = True) -> DataFrame:
     """Lowest rating per group, then highest popularity (null popularity last)."""
-    return _extreme_rated(df, keys, F.asc("rating"), ties, id_col)
+    return _extreme_rated(df, keys, F.asc("rating"), ties, id_col, gather)
 
 
 def sort_by(df: DataFrame, *keys: str | Column) -> DataFrame:

@@ -136,8 +136,8 @@ def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: Dat
         activity.publish(activity.with_earlier(counts, epoch, touched).groupBy(*keys)
                          .agg(F.sum("rating_count").alias("rating_count")), epoch)
         rated = rg.join(cat, "movie_id").select(*keys, "movie_id", "title", "rating", "popularity")
-        best.publish(best_rated(best.with_earlier(rated, epoch, touched), keys).distinct(), epoch)
-        worst.publish(worst_rated(worst.with_earlier(rated, epoch, touched), keys).distinct(), epoch)
+        best.publish(best_rated(best.with_earlier(rated, epoch, touched), keys, gather=False).distinct(), epoch)
+        worst.publish(worst_rated(worst.with_earlier(rated, epoch, touched), keys, gather=False).distinct(), epoch)
 
         # An old leader whose count has grown is there twice; the higher count is the current one.
         rivals = activity.with_earlier(counts.limit(0), epoch + 1, touched)
