@@ -62,6 +62,13 @@ def worst_rated(df: DataFrame, keys: list[str], ties: str = "all", id_col: str |
     return _extreme_rated(df, keys, F.asc("rating"), ties, id_col, gather)
 
 
+def outer_rated(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with the lowest or the highest rating of their group: all that can be among its worst or best."""
+    group = Window.partitionBy(*keys)
+    return (df.withColumn("_low", F.min("rating").over(group)).withColumn("_high", F.max("rating").over(group))
+            .where("rating = _low or rating = _high").drop("_low", "_high"))
+
+
 def sort_by(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Global sort.  Strings sort in binary (code point) order."""
     return df.orderBy(*keys)

@@ -17,8 +17,8 @@ from reelframe import schemas
 from reelframe.functions.columns import exact_mean, utc_day
 from reelframe.operators.aggregates import share_matching
 from reelframe.operators.filters import counted_ratings, tagged
-from reelframe.operators.joins import attach_extremes, one_row_per_movie
-from reelframe.operators.ranking import best_rated, top_per_group, worst_rated
+from reelframe.operators.joins import attach_extremes, join_dimension, materialize, one_row_per_movie
+from reelframe.operators.ranking import best_rated, outer_rated, top_per_group, worst_rated
 from reelframe.schemas import MOVIE_COLUMNS
 from reelframe.sources.landing import accepted_rows, parse_feed, rejected_rows
 from reelframe.sources.sinks import write_atomic
@@ -122,7 +122,8 @@ def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: Dat
     """
     g = tagged(genres).select("movie_id", "genre")
     cat = one_row_per_movie(movies.select("movie_id", "title", "popularity"))
-    keys = ["genre", "user_id"]
+    known = cat.select("movie_id", "popularity").distinct().join(g, "movie_id")
+    keys, by_user = ["genre", "user_id"], ["user_id", "genre"]
     root = output.rstrip("/")
     activity, best, worst = (StateTable(f"{root}/{name}", keys, buckets, keep)
                              for name in ("activity", "best", "worst"))
@@ -135,9 +136,13 @@ def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: Dat
         counts = rg.groupBy(*keys).agg(F.count(F.lit(1)).alias("rating_count"))
         activity.publish(activity.with_earlier(counts, epoch, touched).groupBy(*keys)
                          .agg(F.sum("rating_count").alias("rating_count")), epoch)
-        rated = rg.join(cat, "movie_id").select(*keys, "movie_id", "title", "rating", "popularity")
-        best.publish(best_rated(best.with_earlier(rated, epoch, touched), keys, gather=False).distinct(), epoch)
-        worst.publish(worst_rated(worst.with_earlier(rated, epoch, touched), keys, gather=False).distinct(), epoch)
+        # All rows are brought together and sorted once, without their titles.  Few are left for the two rankings.
+        listed = join_dimension(counted_ratings(batch).select("user_id", "movie_id", "rating"), known)
+        outer = outer_rated(listed, by_user).distinct()
+        rated = materialize(outer.join(cat.withColumnRenamed("popularity", "_own"), "movie_id")
+                            .where(F.equal_null("popularity", "_own")).select(*keys, "movie_id", "title", "rating", "popularity"))
+        best.publish(best_rated(best.with_earlier(rated, epoch, touched), by_user, gather=False).distinct(), epoch)
+        worst.publish(worst_rated(worst.with_earlier(rated, epoch, touched), by_user, gather=False).distinct(), epoch)
 
         # An old leader whose count has grown is there twice; the higher count is the current one.
         rivals = activity.with_earlier(counts.limit(0), epoch + 1, touched)
