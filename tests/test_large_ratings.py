@@ -31,3 +31,14 @@ def test_outer_ratings_of_a_group(spark):
                                "user_id long, genre string, rating double")
     assert sorted(map(tuple, outer_rated(df, ["user_id", "genre"]).collect())) == [
         (1, "a", 2.0), (1, "a", 5.0), (1, "a", 5.0), (1, "b", 3.0)]
+
+
+def test_users_pass_on_offsets_without_their_single_ratings():
+    rows = pa.RecordBatch.from_pydict({"block": np.zeros(4, np.int32), "user_id": [7, 5, 7, 7], "i": np.array([1, 0, 0, -1], np.int32),
+                                       "y": [1.0, 2.0, 3.0, 4.0]})
+    users = pa.Table.from_batches(models._users_with_movies(iter([rows])))
+    assert users["movies"].to_pylist() == [[0], [-1, 0, 1]] and users["y"].to_pylist() == [2.0, 8.0]
+    vector = pa.table({"i": pa.array([0, 1], pa.int32()), "p": [10.0, 20.0]})
+    got = models._through_users(1.0, 0.5)(users, vector).to_pydict()
+    five, seven = (1 + 10) / 2, (4 + 30) / 4
+    assert got == {"i": [0, 1], "q": [five + seven, seven]}
