@@ -26,6 +26,10 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_worst_movie_per_user_genre_does_not_sort_ratings_by_movie(tables):
+    assert "ShuffledHashJoin" in plan(gplans.worst_movie_per_user_genre(*tables))
+
+
 def test_outer_ratings_of_a_group(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (1, "a", 3.0), (1, "a", 5.0), (1, "a", 5.0), (1, "b", 3.0)],
                                "user_id long, genre string, rating double")
