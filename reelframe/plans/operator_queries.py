@@ -277,7 +277,7 @@ def _candidates(spark, folder):
 
 def best_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Per (genre, user): highest rating, then highest popularity, ties kept."""
-    return ops.best_rated(_candidates(spark, folder), ["genre", "user_id"]).distinct()
+    return ops.best_rated(_candidates(spark, folder), ["user_id", "genre"]).distinct()
 
 
 def worst_rated(spark: SparkSession, folder: str) -> DataFrame:

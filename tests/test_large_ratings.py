@@ -30,6 +30,11 @@ def test_worst_movie_per_user_genre_does_not_sort_ratings_by_movie(tables):
     assert "ShuffledHashJoin" in plan(gplans.worst_movie_per_user_genre(*tables))
 
 
+def test_extremes_of_enriched_ratings_do_not_sort_ratings_by_movie(tables, pick):
+    movies, genres, ratings = tables
+    assert "ShuffledHashJoin" in plan(pick(joins.enrich_ratings(ratings, movies, genres), ["user_id", "genre"]))
+
+
 def test_outer_ratings_of_a_group(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (1, "a", 3.0), (1, "a", 5.0), (1, "a", 5.0), (1, "b", 3.0)],
                                "user_id long, genre string, rating double")
