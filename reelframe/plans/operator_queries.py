@@ -282,7 +282,7 @@ def best_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Per (genre, user): lowest rating, then highest popularity, ties kept."""
-    return ops.worst_rated(_candidates(spark, folder), ["genre", "user_id"]).distinct()
+    return ops.worst_rated(_candidates(spark, folder), ["user_id", "genre"]).distinct()
 
 
 _EXTREME_SQL = """
