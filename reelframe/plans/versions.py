@@ -29,11 +29,12 @@ def ratings_with_movie_version(ratings: DataFrame, versions: DataFrame) -> DataF
     """Every rating with a time, with title and popularity of the version in force then and its line.
 
     Versions of one movie follow each other without gaps, so a rating meets one of them at most, and a rating
-    from before a movie's first version meets none.
+    from before a movie's first version meets none.  The versions are kept in memory, in parts, and the ratings pass
+    by them unsorted.
     """
     v = versions.withColumnRenamed("movie_id", "versioned")
     in_force = ((F.col("movie_id") == F.col("versioned"))
                 & (F.col("since").isNull() | (F.col("since") <= F.col("rated_at")))
                 & (F.col("until").isNull() | (F.col("rated_at") < F.col("until"))))
-    return (ratings.where("rating is not null and rated_at is not null").join(v, in_force)
+    return (ratings.where("rating is not null and rated_at is not null").join(v.hint("shuffle_hash"), in_force)
             .select("user_id", "movie_id", "rating", "rated_at", "title", "popularity", "line_id"))

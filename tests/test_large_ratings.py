@@ -35,6 +35,11 @@ def test_extremes_of_enriched_ratings_do_not_sort_ratings_by_movie(tables, pick)
     assert "ShuffledHashJoin" in plan(pick(joins.enrich_ratings(ratings, movies, genres), ["user_id", "genre"]))
 
 
+def test_versions_meet_ratings_unsorted(spark, tables):
+    found = spark.createDataFrame([], "movie_id long, title string, popularity double, line_id long, since timestamp, until timestamp")
+    assert "ShuffledHashJoin" in plan(versions.ratings_with_movie_version(tables[2], found))
+
+
 def test_outer_ratings_of_a_group(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (1, "a", 3.0), (1, "a", 5.0), (1, "a", 5.0), (1, "b", 3.0)],
                                "user_id long, genre string, rating double")
