@@ -54,7 +54,8 @@ def genre_rating_summary_stream(ratings: DataFrame, genres: DataFrame, output: s
 
     def publish(batch: DataFrame, epoch: int) -> None:
         means = batch.select("movie_id", (F.col("s") / F.col("n")).alias("movie_mean"))
-        out = g.join(means, "movie_id").groupBy("genre").agg(
+        # Spark knows the size of the batch, not of the state, and would send the means of all movies to every task.
+        out = g.hint("merge").join(means, "movie_id").groupBy("genre").agg(
             exact_mean("movie_mean").alias("avg_rating"), F.count(F.lit(1)).alias("rated_movies"))
         results.publish(out, epoch)
 

@@ -56,3 +56,24 @@ def test_users_pass_on_offsets_without_their_single_ratings():
     got = models._through_users(1.0, 0.5)(users, vector).to_pydict()
     five, seven = (1 + 10) / 2, (4 + 30) / 4
     assert got == {"i": [0, 1], "q": [five + seven, seven]}
+
+
+def published_plans(monkeypatch, start):
+    """The plans of everything that a streaming query publishes."""
+    plans, publish = [], sq.StateTable.publish
+
+    def record(table, df, version):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString() + plan(df))
+        publish(table, df, version)
+
+    monkeypatch.setattr(sq.StateTable, "publish", record)
+    start().awaitTermination()
+    return plans
+
+
+def test_genre_summary_stream_sends_no_state_to_every_task(spark, tables, tmp_out, monkeypatch):
+    _, genres, ratings = tables
+    ratings.write.parquet(f"{tmp_out}/source")
+    plans = published_plans(monkeypatch, lambda: sq.genre_rating_summary_stream(
+        sq.table_stream(spark, f"{tmp_out}/source", "ratings"), genres, f"{tmp_out}/out", f"{tmp_out}/ck"))
+    assert plans and not any("BroadcastHashJoin" in p for p in plans)
