@@ -195,7 +195,7 @@ def movie_upsert_stream(landing: DataFrame, movies: DataFrame, catalogue: str, c
             F.col("received_at").alias("_received_at"), F.col("line_id").alias("_line_id"),
             *MOVIE_COLUMNS)
         if table.read(batch.sparkSession, before=epoch) is None:
-            rows = lines.unionByName(movies.select(*MOVIE_COLUMNS).distinct().select(
+            rows = lines.unionByName(movies.select(
                 F.lit(None).cast("timestamp").alias("_received_at"),
                 F.lit(None).cast("bigint").alias("_line_id"), *MOVIE_COLUMNS))
         else:

@@ -30,6 +30,7 @@ def test_worst_movie_per_user_genre_does_not_sort_ratings_by_movie(tables):
     assert "ShuffledHashJoin" in plan(gplans.worst_movie_per_user_genre(*tables))
 
 
+@pytest.mark.parametrize("pick", [best_rated, worst_rated])
 def test_extremes_of_enriched_ratings_do_not_sort_ratings_by_movie(tables, pick):
     movies, genres, ratings = tables
     assert "ShuffledHashJoin" in plan(pick(joins.enrich_ratings(ratings, movies, genres), ["user_id", "genre"]))
@@ -77,3 +78,14 @@ def test_genre_summary_stream_sends_no_state_to_every_task(spark, tables, tmp_ou
     plans = published_plans(monkeypatch, lambda: sq.genre_rating_summary_stream(
         sq.table_stream(spark, f"{tmp_out}/source", "ratings"), genres, f"{tmp_out}/out", f"{tmp_out}/ck"))
     assert plans and not any("BroadcastHashJoin" in p for p in plans)
+
+
+def test_movie_upsert_stream_groups_the_catalogue_once(spark, tables, tmp_out, monkeypatch):
+    line = (1, "movies", "f", 1, '1,"Other",,2001-01-01,90,1,2,3.0', dt.datetime(2026, 1, 1))
+    names = [f.name for f in schemas.TABLES["landing_lines"]]
+    row = dict(zip(("line_id", "feed", "file_name", "line_no", "line", "received_at"), line))
+    spark.createDataFrame([tuple(row[n] for n in names)], schemas.TABLES["landing_lines"]).write.parquet(f"{tmp_out}/source")
+    plans = published_plans(monkeypatch, lambda: sq.movie_upsert_stream(
+        sq.table_stream(spark, f"{tmp_out}/source", "landing_lines"), tables[0], f"{tmp_out}/out", f"{tmp_out}/ck"))
+    assert len(plans) == 1 and plans[0].partition("AdaptiveSparkPlan")[0].count("Aggregate [") == 1
+    assert sq.current_catalogue(spark, f"{tmp_out}/out").count() == 8
