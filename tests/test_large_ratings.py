@@ -57,6 +57,7 @@ def test_users_pass_on_offsets_without_their_single_ratings():
     got = models._through_users(1.0, 0.5)(users, vector).to_pydict()
     five, seven = (1 + 10) / 2, (4 + 30) / 4
     assert got == {"i": [0, 1], "q": [five + seven, seven]}
+    assert models._through_users(1.0, 0.5)(users.slice(0, 0), vector)["q"].type == pa.float64()
 
 
 def published_plans(monkeypatch, start):
