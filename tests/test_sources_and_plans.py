@@ -105,6 +105,28 @@ def test_rows_are_matched_without_shuffling_texts(spark):
     assert "Join" not in match._jdf.queryExecution().toString()
 
 
+def test_equal_copies_are_compared_by_sums(spark):
+    """Only parts of the tables that differ are compared row by row; the counts are those of comparing all rows."""
+    from reelframe.plans.conversion import copy_match, multiset_match
+    source = spark.range(3000).selectExpr("id", "nullif(id % 7, 0) a", "nullif(id % 5, 0) b", "if(id % 3 = 0, '', 't' || id) text")
+    source = source.union(source.where("id < 50"))
+    equal = copy_match(source.repartition(3), source)
+    assert tuple(equal.first()) == (3050, 3050)
+    assert "Range" not in equal._jdf.queryExecution().optimizedPlan().toString()
+    swapped = source.selectExpr("id", "if(id = 5, b, a) a", "if(id = 5, a, b) b", "text")
+    changed = {
+        "a value in another column": swapped,
+        "a row more, another less": source.where("id <> 100").union(source.where("id = 7").limit(1)),
+        "blanks": source.selectExpr("id", "a", "b", "nullif(text, '') text"),
+        "nothing": source.limit(0),
+    }
+    for case, written in changed.items():
+        for blank in (False, True):
+            assert copy_match(written, source, blank).first() == multiset_match(written, source, blank).first(), case
+    assert tuple(copy_match(swapped, source).first()) == (3050, 3048)
+    assert tuple(copy_match(source, source.limit(0)).first()) == (3050, 0)
+
+
 def test_rater_unions_are_formed_once(spark, data_dir):
     """No level of the rollup goes through the raters of all genres again."""
     plan = jobs.distinct_raters_rollup(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
