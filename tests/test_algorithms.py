@@ -6,11 +6,14 @@ import random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from reelframe import jobs, schemas
 from reelframe.operators.pairs import movie_pairs
 from reelframe.operators import recommend
 from reelframe.operators.recommend import best_unrated
+from reelframe.plans import models
 from reelframe.plans import ratings as rplans
 
 
@@ -142,6 +145,34 @@ def test_factorization_beats_global_mean(spark, data_dir):
     assert res[("als", "test")] < res[("global_mean", "test")]
 
 
+def test_factor_errors_against_every_rating(spark):
+    """Errors summed up in cells are those of each rating; ratings without factors of both kinds do not count."""
+    rnd = np.random.default_rng(3)
+    factors = [{n: rnd.normal(size=3).astype(np.float32).tolist() for n in range(many)} for many in (30, 20)]
+    users, items = (spark.createDataFrame(list(f.items()), "id int, features array<float>") for f in factors)
+    rated = [(u, i, float(rnd.integers(1, 6)), (u + i) % 4 == 0) for u in range(32) for i in range(0, 22, 1 + u % 3)]
+    found = models.factor_errors(users, items, spark.createDataFrame(rated, "u int, i int, rating double, held boolean"), side=3)
+    got = {r.held: (r.n, r.error) for r in found.groupBy("held").agg(F.sum("n").alias("n"), F.sum("error").alias("error")).collect()}
+    for held in (True, False):
+        errors = [(np.dot(factors[0][u], factors[1][i]) - r) ** 2 for u, i, r, h in rated if h == held and u < 30 and i < 20]
+        assert got[held] == (len(errors), pytest.approx(sum(errors), rel=1e-5))
+
+
+def test_factor_model_deals_ratings_once(spark, monkeypatch):
+    """Ratings reach their current value and their movie's number by one shuffle, and null times and repeats are settled."""
+    written, materialize = [], models.materialize
+    monkeypatch.setattr(models, "materialize", lambda df: (written.append(df), materialize(df))[1])
+    ratings = spark.createDataFrame(
+        [(1, 10, 2.0, None), (1, 10, 3.0, 5), (1, 10, 4.0, 5), (1, 10, 9.0, 7), (2, 10, 1.0, None), (2, 10, 1.5, None), (2, 99, 5.0, 1), (3, 11, None, 1)],
+        "user_id long, movie_id long, rating double, at long").withColumn("rated_at", F.timestamp_seconds("at")).drop("at")
+    movies = spark.createDataFrame([(10, "a"), (10, "a"), (11, "b")], "movie_id long, title string")
+    data, users, items = models._indexed(movies, ratings)
+    got = data.join(users, "u").join(items, "i").select("user_id", "movie_id", "rating").collect()
+    assert sorted(map(tuple, got)) == [(1, 10, 4.0), (2, 10, 1.5)]
+    plan = written[1]._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2  # the ratings and the movies' numbers
+
+
 def test_short_items_are_not_scored(monkeypatch):
     """Once a user has enough good items, items whose factors are too short to be better pass unseen."""
     def batch(item, ids, first):
