@@ -59,6 +59,28 @@ def test_unclosed_field_runs_to_the_end_of_the_file(spark, small_blocks, tmp_out
     assert sorted(r.record for r in csv_records(spark, tmp_out).collect()) == ["1,a", text[4:]]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_records_where_no_field_holds_a_line_break(spark, small_blocks, tmp_out):
+    rows = ['1,"A, ""b""",,2000-01-01', '', '2,7" Single,"",', '3,,Plain,"2001-01-01"', '3,,Plain,"2001-01-01"'] * 40
+    for name, end in (("a", "\n"), ("b", "\r\n")):
+        with open(f"{tmp_out}/{name}.csv", "w", newline="") as f:
+            f.write(end.join(rows))
+    records = csv_records(spark, tmp_out)
+    assert plan_of(records).count("FileScan text") == 1 and "MapInArrow" not in plan_of(records)
+    assert sorted(r.record for r in records.collect()) == sorted([r for r in rows if r] * 2)
+
+
+def test_files_are_read_again_only_for_records_across_blocks(spark, tmp_out):
+    with open(f"{tmp_out}/a.csv", "w") as f:
+        f.write('1,"two\nlines"\n2,b\n' * 100)
+    records = csv_records(spark, tmp_out)
+    assert plan_of(records).count("FileScan text") == 1
+    assert sorted(r.record for r in records.collect()) == ['1,"two\nlines"'] * 100 + ["2,b"] * 100
+
+
 def test_line_state():
     assert ends_inside('1,"a', False) and not ends_inside('b",2', True)
     assert ends_inside("no quotes", True) and not ends_inside("no quotes", False)
