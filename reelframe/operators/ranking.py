streaming_top_rater_by_genre: read each micro-batch once

Symptom: Every micro-batch was read three times, and joined with the genres each time: to find the buckets that it changes, to count
ratings, and to find the best and worst movies.
Evidence: On tables ten times sf0.1, a batch of 9.0 million ratings was scanned as 27.1 million rows. The whole query read 108.9
million rows, shuffled 903 MB and took 872 CPU seconds a GB.
Fix: Ratings are counted where they are already brought together by user and genre for the two rankings. The few rows that are left
carry the counts, and tell which buckets change. Movies missing from the catalogue still count and are still not ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1504 s, shuffle 7.43 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 6.64 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 8103 -> 6269 s, shuffle 54.67 -> 42.59 GB, spill 6.99 -> 4.81 GB, read 55.95 -> 40.84 GB, longest task 57 -> 57 s, peak JVM execution memory of a task 1242 -> 1611 MB; with hot keys, at 1 GB of input CPU 1756 -> 1309 s, shuffle 6.46 -> 6.16 GB, spill 0.08 -> 0.08 GB, read 8.76 -> 6.32 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 789 -> 738 MB.

@@ -63,10 +63,13 @@ def worst_rated(df: DataFrame, keys: list[str], ties: str = "all", id_col: str |
 
 
 def outer_rated(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows with the lowest or the highest rating of their group: all that can be among its worst or best."""
+    """The rows with the lowest or the highest rating of their group: all that can be among its worst or best.
+
+    A group without any rating keeps all its rows.
+    """
     group = Window.partitionBy(*keys)
     return (df.withColumn("_low", F.min("rating").over(group)).withColumn("_high", F.max("rating").over(group))
-            .where("rating = _low or rating = _high").drop("_low", "_high"))
+            .where("rating = _low or rating = _high or _low is null").drop("_low", "_high"))
 
 
 def sort_by(df: DataFrame, *keys: str | Column) -> DataFrame:

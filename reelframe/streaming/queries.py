@@ -10,7 +10,7 @@ An output folder belongs to one checkpoint folder: use a new one with a new chec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe import schemas
@@ -123,7 +123,7 @@ def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: Dat
     """
     g = tagged(genres).select("movie_id", "genre")
     cat = one_row_per_movie(movies.select("movie_id", "title", "popularity"))
-    known = cat.select("movie_id", "popularity").distinct().join(g, "movie_id")
+    known = g.join(cat.select("movie_id", F.lit(True).alias("known")).distinct(), "movie_id", "left")
     keys, by_user = ["genre", "user_id"], ["user_id", "genre"]
     root = output.rstrip("/")
     activity, best, worst = (StateTable(f"{root}/{name}", keys, buckets, keep)
@@ -132,16 +132,17 @@ def top_rater_by_genre_stream(ratings: DataFrame, movies: DataFrame, genres: Dat
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        rg = counted_ratings(batch).select("user_id", "movie_id", "rating").join(g, "movie_id")
-        touched = activity.buckets_of(rg)
-        counts = rg.groupBy(*keys).agg(F.count(F.lit(1)).alias("rating_count"))
+        # The batch is read once: its rows are brought together and sorted, without their titles, to be counted and to
+        # find the few that the two rankings need.  Movies missing from the catalogue count, but are not ranked.
+        rg = join_dimension(counted_ratings(batch).select("user_id", "movie_id", "rating"), known).select(
+            *keys, "movie_id", F.when(F.col("known"), F.col("rating")).alias("rating"))
+        rg = rg.withColumn("rating_count", F.count(F.lit(1)).over(Window.partitionBy(*by_user)))
+        found = materialize(outer_rated(rg, by_user).distinct().join(cat, "movie_id", "left"))
+        touched = activity.buckets_of(found)
+        counts = found.select(*keys, "rating_count").distinct()
         activity.publish(activity.with_earlier(counts, epoch, touched).groupBy(*keys)
                          .agg(F.sum("rating_count").alias("rating_count")), epoch)
-        # All rows are brought together and sorted once, without their titles.  Few are left for the two rankings.
-        listed = join_dimension(counted_ratings(batch).select("user_id", "movie_id", "rating"), known)
-        outer = outer_rated(listed, by_user).distinct()
-        rated = materialize(outer.join(cat.withColumnRenamed("popularity", "_own"), "movie_id")
-                            .where(F.equal_null("popularity", "_own")).select(*keys, "movie_id", "title", "rating", "popularity"))
+        rated = found.where("rating is not null").select(*keys, "movie_id", "title", "rating", "popularity")
         best.publish(best_rated(best.with_earlier(rated, epoch, touched), by_user, gather=False).distinct(), epoch)
         worst.publish(worst_rated(worst.with_earlier(rated, epoch, touched), by_user, gather=False).distinct(), epoch)
 

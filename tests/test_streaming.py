@@ -61,6 +61,29 @@ def test_top_rater_stream(spark, tables, tmp_out):
     assert rows(got) == rows(want)
 
 
+def test_top_rater_stream_reads_each_batch_once(spark, tmp_out):
+    """With movies missing from the catalogue, some users' only ones, and repeated rows."""
+    movies = spark.createDataFrame([(1, "A", 2.0), (1, "A", 2.0), (2, "B", None), (4, "C", 1.0)],
+                                   "movie_id long, title string, popularity double")
+    genres = spark.createDataFrame([(1, "Drama"), (1, "Drama"), (2, "Drama"), (3, "Drama"), (3, "War"), (4, "War"), (4, None)],
+                                   "movie_id long, genre string")
+    first = [(7, 1, 3.0), (7, 1, 3.0), (7, 2, 3.0), (7, 3, 5.0), (8, 3, 1.0), (8, 3, 2.0), (8, 3, 2.0), (9, 4, None), (9, 9, 4.0)]
+    second = [(8, 4, 2.0), (9, 3, 1.0), (9, 4, 4.0), (9, 4, 4.0), (9, 4, 1.0), (7, 2, float("nan"))]
+    for n, batch in enumerate((first, second)):
+        ratings = spark.createDataFrame(batch, "user_id long, movie_id long, rating double")
+        write_atomic(ratings.withColumn("rated_at", F.lit(None).cast("timestamp")).coalesce(1), f"{tmp_out}/source/d{n}")
+        q = sq.top_rater_by_genre_stream(sq.table_stream(spark, f"{tmp_out}/source/*", "ratings"), movies, genres,
+                                         f"{tmp_out}/out", f"{tmp_out}/ck")
+        q.awaitTermination()
+        # Spark counts a row each time it is read.
+        assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [len(batch)]
+        got = state.read_latest(spark, f"{tmp_out}/out/result")
+        so_far = spark.read.parquet(f"{tmp_out}/source/*")
+        assert sorted(map(str, got.collect())) == sorted(map(str, analyses.top_rater_by_genre(movies, genres, so_far).select(
+            *got.columns).collect()))
+    assert got.count() > 1
+
+
 def test_daily_counts_stream(spark, tables, tmp_out):
     from reelframe.functions.columns import utc_day
     deliver_in_two_rounds(spark, tables["ratings"], "ratings", tmp_out,
